@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
-
-
 def text_double(text: Column) -> Column:
     """Text to double; ``'nan'``, null and text that is not a number give null."""
     value = text.try_cast("double")
-    return F.nanvl(value, NULL_DOUBLE)
+    return F.nanvl(value, F.lit(None).cast("double"))
 
 
 def number_text(text: Column) -> Column:
