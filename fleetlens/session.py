@@ -51,18 +51,23 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder for written datasets and checkpoints."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        configured = current if current else None
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="fleetlens-")
-        log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, configured)
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    """Return the shared folder for written datasets and checkpoints.
+
+    This is the application's checkpoint folder: the one Spark made under
+    ``spark.checkpoint.dir``, or one made under that setting now. Only when
+    the setting is absent (a single-machine session) is a fresh local folder
+    used.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        configured = sc.getConf().get(CHECKPOINT_CONF, None)
+        if not configured:
+            configured = tempfile.mkdtemp(prefix="fleetlens-")
+            log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, configured)
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
