@@ -4,6 +4,9 @@ Each micro-batch is written by ``foreachBatch``. Writes are keyed so that a
 batch replayed after a failure changes nothing: rows are appended only when
 absent from the target (anti-join restricted to the partitions the batch
 touches), and per-batch outputs overwrite their own batch partition.
+
+The clean table holds each usable row once, however often it arrives; the
+quarantine is an arrival log that records unusable rows per batch.
 """
 
 from __future__ import annotations

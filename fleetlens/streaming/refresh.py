@@ -58,6 +58,29 @@ def closed_periods(stream: DataFrame, period_minutes: int = 30, statistic: str =
     return periods.select("instance_id", "metric_name", F.col("window.start").alias("period_start"), "value")
 
 
+def closed_periods_batch(samples: DataFrame, period_minutes: int = 30, statistic: str = "Maximum",
+                         lateness: dt.timedelta = dt.timedelta(hours=2),
+                         close_after: dt.timedelta = dt.timedelta(hours=3)) -> DataFrame:
+    """Batch form of the refresh over a bounded set of samples (backfills, checks).
+
+    Same counting rule and statistic; a period is closed when it ends at
+    least ``close_after`` before the newest counted sample time.
+    """
+    minutes = check_period(period_minutes)
+    counted = counted_samples(samples, minutes, lateness)
+    latest = counted.groupBy("instance_id", "metric_name", "ts").agg(
+        F.max(F.struct("received_at", "value")).alias("r")
+    )
+    periods = latest.groupBy("instance_id", "metric_name", F.window("ts", f"{minutes} minutes")).agg(
+        statistic_of(statistic, F.col("r.value")).cast("double").alias("value")
+    )
+    newest = counted.agg(F.max("ts").alias("newest"))
+    closed = periods.crossJoin(F.broadcast(newest)).where(
+        F.col("window.end") <= F.col("newest") - F.expr(f"INTERVAL {_interval(close_after)}")
+    )
+    return closed.select("instance_id", "metric_name", F.col("window.start").alias("period_start"), "value")
+
+
 def run_refresh(spark: SparkSession, source: str, out: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, **params) -> None:
     """Process everything available now into ``out`` (Parquet, append only), then stop."""
