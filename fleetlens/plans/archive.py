@@ -12,6 +12,7 @@ from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.legacy import import_archive, metrics_as_archive_text
 from fleetlens.sources.sinks import read_quoted_csv, write_quoted_csv
 from fleetlens.sources.tables import LEGACY_METRICS, read_table
+from fleetlens.plans import sqlparts as sq
 
 
 def import_legacy_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +80,20 @@ def metrics_csv_export(spark: SparkSession, root: str, out: str | None = None) -
     path = out or run_dir(spark, "metrics-csv")
     write_quoted_csv(_csv_text(metrics_plan(spark, root)), path)
     return read_quoted_csv(spark, path).select(*METRICS_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+IMPORT_LEGACY_METRICS_SQL = sq.ARCHIVE_METRICS
+LATEST_RUN_METRICS_SQL = f"""
+SELECT m.* FROM ({sq.ARCHIVE_METRICS}) m
+JOIN (SELECT accountid, region, max(run_date) AS run_date FROM ({sq.ARCHIVE_METRICS}) x
+      WHERE statistic = 'Maximum' GROUP BY 1, 2) l USING (accountid, region, run_date)
+WHERE m.statistic = 'Maximum'"""
+METRICS_RUN_OVERLAP_SQL = f"""
+SELECT accountid, instanceid, "timestamp", count(*) AS runs, count(DISTINCT statistic) AS statistics,
+       count(DISTINCT cpuutilization) AS cpu_values
+FROM ({sq.ARCHIVE_METRICS}) m GROUP BY 1, 2, 3"""
+_ARCHIVE_PEAKS = sq.peak_usage(sq.ARCHIVE_METRICS)
+PEAK_REPORT_LEGACY_SQL = sq.priced(_ARCHIVE_PEAKS, ["maxcpu", "maxiops", "maxnetwork"], sq.underused(_ARCHIVE_PEAKS))
+PERCENTILE_REPORT_LEGACY_SQL = sq.priced(sq.exact_percentile_usage(sq.ARCHIVE_METRICS),
+                                         ["p95cpu", "p95iops", "p95network"])

@@ -19,6 +19,7 @@ from fleetlens.sources.inventory import label_columns, running_listing
 from fleetlens.sources.samples import lookback_samples
 from fleetlens.sources.sinks import read_metrics, write_metrics
 from fleetlens.sources.tables import INVENTORY, SAMPLES, read_table
+from fleetlens.plans import sqlparts as sq
 
 
 def build_metrics(snapshots: DataFrame, samples: DataFrame, now=None, statistic: str = "Maximum",
@@ -97,3 +98,10 @@ def aligned_metrics_outer(spark: SparkSession, root: str, now=None) -> DataFrame
 def metrics_zero_filled(spark: SparkSession, root: str, **params) -> DataFrame:
     """The metrics table with missing metric values as 0.0 (opt-in; nulls are the default)."""
     return metrics_plan(spark, root, **params).fillna(0.0, subset=METRIC_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default parameters.
+LOOKBACK_SAMPLES_SQL = sq.LOOKBACK
+PERIOD_ROLLUP_SQL = sq.ROLLUP
+ALIGNED_METRICS_SQL = sq.ALIGNED
+COLLECT_METRICS_SQL = sq.METRICS

@@ -10,6 +10,7 @@ from fleetlens.plans.prices import on_demand_offers
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources import benchmarks as bench
 from fleetlens.sources.tables import BENCH_DOCS, read_table
+from fleetlens.plans import sqlparts as sq
 
 GIGA = 1e9
 
@@ -138,3 +139,29 @@ def network_per_dollar(spark: SparkSession, root: str) -> DataFrame:
         "region", "instancetype", "priceperunit", "avg_gbps",
         F.when(F.col("priceperunit") != 0, F.col("avg_gbps") / F.col("priceperunit")).alias("gbps_per_dollar"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+NETWORK_RUNS_SQL = f"""
+SELECT account_id, object_key, uploaded_at, json_extract_string(body, '$.region') AS region,
+       json_extract_string(body, '$.instanceType') AS instancetype,
+       CAST(coalesce(json_array_length(body, '$.intervals'), 0) AS INTEGER) AS intervals,
+       json_exists(body, '$.error') AS has_error,
+       to_timestamp(CAST(json_extract(body, '$.start.timestamp.timesecs') AS BIGINT)) AS start_time
+FROM ({sq.DISTINCT_DOCS}) d WHERE json_valid(body)"""
+BENCHMARK_REJECTS_SQL = f"""
+SELECT account_id, object_key, uploaded_at, reason FROM (
+  SELECT account_id, object_key, uploaded_at,
+         CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN json_exists(body, '$.error') THEN 'error'
+              WHEN coalesce(json_extract_string(body, '$.instanceType'), '') = '' THEN 'no_type'
+              WHEN coalesce(json_array_length(body, '$.intervals'), 0) = 0 THEN 'no_intervals' END AS reason
+  FROM ({sq.DISTINCT_DOCS}) d) x
+WHERE reason IS NOT NULL"""
+NETWORK_INTERVALS_SQL = f"""
+SELECT account_id, object_key, region, instancetype, CAST(i + 1 AS INTEGER) AS counter,
+       CAST(json_extract(body, '$.intervals[' || i || '].sum.bits_per_second') AS DOUBLE) AS bits_per_second
+FROM (SELECT account_id, object_key, json_extract_string(body, '$.region') AS region,
+             json_extract_string(body, '$.instanceType') AS instancetype, body,
+             unnest(range(CAST(json_array_length(body, '$.intervals') AS BIGINT))) AS i
+      FROM ({sq.LATEST_DOCS}) l) x"""

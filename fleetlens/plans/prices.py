@@ -13,6 +13,7 @@ from fleetlens.sources.prices import (
     write_prices, write_staging,
 )
 from fleetlens.sources.tables import PRICE_LINES, read_table
+from fleetlens.plans import sqlparts as sq
 
 
 def prices(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +72,14 @@ def on_demand_offers(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_offers(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_offers_of(on_demand_offers(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+LOCATION_REGIONS_SQL = f"""
+SELECT location, {sq.REGION_OF.format(x='location')} AS region
+FROM (SELECT DISTINCT location FROM ({sq.PRICES}) p) l"""
+ON_DEMAND_OFFERS_SQL = sq.OFFERS
+DUPLICATE_OFFERS_SQL = f"""
+SELECT instance_type, region, count(DISTINCT priceperunit) AS prices, min(priceperunit) AS min_price,
+       max(priceperunit) AS max_price
+FROM ({sq.OFFERS}) o GROUP BY 1, 2 HAVING count(DISTINCT priceperunit) > 1"""

@@ -14,6 +14,7 @@ from fleetlens.session import use_utc
 from fleetlens.sources.inventory import flatten_inventory, instance_regions, running_instances
 from fleetlens.sources.samples import lookback_samples, valid_samples
 from fleetlens.sources.tables import INVENTORY, SAMPLES, read_table
+from fleetlens.plans import sqlparts as sq
 
 
 def _samples(spark: SparkSession, root: str) -> DataFrame:
@@ -180,3 +181,63 @@ def reporting_instances_daily(spark: SparkSession, root: str) -> DataFrame:
     regions = instance_regions(_inventory(spark, root))
     located = pairs.join(regions, "instance_id", "left")
     return located.groupBy("region", "day").agg(F.count("*").alias("instances"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default parameters.
+SAMPLE_QUALITY_SQL = f"""
+WITH d AS (SELECT instance_id, namespace, metric_name, unit, ts, value, received_at, count(*) AS copies
+           FROM metric_samples GROUP BY ALL),
+c AS (SELECT *, CASE WHEN namespace IS NULL OR namespace <> 'AWS/EC2' THEN 'other_namespace'
+                     WHEN NOT coalesce({sq.FLEET_METRIC}, false) THEN 'unknown_metric'
+                     WHEN value IS NULL THEN 'null_value' WHEN isnan(value) THEN 'nan_value'
+                     ELSE 'candidate' END AS reason FROM d),
+v AS (SELECT *, max(received_at) OVER (PARTITION BY instance_id, metric_name, ts) AS newest
+      FROM c WHERE reason = 'candidate'),
+counts AS (
+  SELECT 'repeated' AS reason, sum(copies - 1) AS rows FROM c
+  UNION ALL SELECT reason, count(*) FROM c WHERE reason <> 'candidate' GROUP BY reason
+  UNION ALL SELECT CASE WHEN received_at < newest THEN 'superseded' ELSE 'valid' END, count(*) FROM v GROUP BY 1)
+SELECT reason, CAST(sum(rows) AS BIGINT) AS rows FROM counts GROUP BY reason HAVING sum(rows) > 0"""
+SAMPLE_DEDUP_SQL = "SELECT DISTINCT * FROM metric_samples"
+LATE_SAMPLES_SQL = """
+SELECT DISTINCT instance_id, namespace, metric_name, ts, received_at,
+       (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lateness_s
+FROM metric_samples WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 3600"""
+ORPHAN_SAMPLES_SQL = """
+SELECT instance_id, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM metric_samples
+WHERE instance_id NOT IN (SELECT u.InstanceId FROM (SELECT unnest(instances) AS u FROM inventory_snapshots) x
+                          WHERE u.InstanceId IS NOT NULL)
+GROUP BY 1"""
+SERIES_COVERAGE_SQL = f"""
+SELECT instance_id, metric_name, count(*) AS periods, CAST(240 AS BIGINT) AS expected, count(*) / 240.0 AS coverage
+FROM ({sq.ROLLUP}) dp WHERE instance_id IN (SELECT i.InstanceId FROM ({sq.RUNNING}) r) GROUP BY 1, 2"""
+INSTANCE_UPTIME_SQL = f"""
+SELECT i.InstanceId AS instance_id, min(captured_at) AS first_seen, max(captured_at) AS last_seen,
+       count(DISTINCT captured_at) AS captures,
+       count(DISTINCT CASE WHEN i.State.Name = 'running' THEN captured_at END) AS running,
+       arg_max(i.State.Name, captured_at) AS last_state
+FROM ({sq.FLAT_ALL}) f GROUP BY 1"""
+INVENTORY_CHANGES_SQL = f"""
+WITH f AS (SELECT i.InstanceId AS instance_id, captured_at, i.InstanceType AS t, {sq.TAG_TEXT.format(t='i.Tags')} AS g
+           FROM ({sq.FLAT_ALL}) x),
+p AS (SELECT *, lag(t) OVER w AS pt, lag(g) OVER w AS pg, row_number() OVER w AS n FROM f
+      WINDOW w AS (PARTITION BY instance_id ORDER BY captured_at))
+SELECT instance_id, captured_at, 'type' AS field, pt AS old_value, t AS new_value FROM p
+WHERE n > 1 AND t IS DISTINCT FROM pt
+UNION ALL
+SELECT instance_id, captured_at, 'tags', pg, g FROM p WHERE n > 1 AND g IS DISTINCT FROM pg"""
+DAILY_PEAKS_SQL = f"""
+SELECT instance_id, CAST(timezone('UTC', ts) AS DATE) AS day, max(value) AS max_cpu, count(*) AS samples
+FROM ({sq.LOOKBACK}) lb WHERE metric_name = 'CPUUtilization' GROUP BY 1, 2"""
+BURSTABLE_CREDIT_EXHAUSTION_SQL = f"""
+SELECT instance_id, min(value) AS min_balance, count(*) AS empty_periods, min(period_start) AS first_empty FROM (
+  SELECT instance_id, {sq.PERIOD} AS period_start, min(value) AS value
+  FROM ({sq.LOOKBACK}) lb WHERE metric_name = 'CPUCreditBalance' GROUP BY 1, 2) p
+WHERE value < 1 GROUP BY 1"""
+REPORTING_INSTANCES_DAILY_SQL = f"""
+SELECT r.region, d.day, count(*) AS instances FROM (
+  SELECT DISTINCT instance_id, CAST(timezone('UTC', ts) AS DATE) AS day
+  FROM ({sq.VALID_SAMPLES}) v WHERE metric_name = 'CPUUtilization') d
+LEFT JOIN (SELECT u.InstanceId AS instance_id, min(region) AS region
+           FROM (SELECT region, unnest(instances) AS u FROM inventory_snapshots) x GROUP BY 1) r USING (instance_id)
+GROUP BY 1, 2"""

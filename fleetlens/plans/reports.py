@@ -14,6 +14,7 @@ from fleetlens.session import use_utc
 from fleetlens.sources.inventory import running_instances as running_instances_of
 from fleetlens.sources.inventory import running_listing
 from fleetlens.sources.tables import INVENTORY, read_table
+from fleetlens.plans import sqlparts as sq
 
 
 def usage_rates(spark: SparkSession, root: str, **params) -> DataFrame:
@@ -114,3 +115,27 @@ def underused_by_team(spark: SparkSession, root: str, threshold: float = 60.0, n
     return per_instance.join(teams, "instanceid").groupBy("team").agg(
         F.count_distinct("instanceid").alias("instances"), F.sum("price").alias("hourly_cost")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default parameters.
+RUNNING_INSTANCES_SQL = f"""
+SELECT i.InstanceId AS instance_id, account_id, region, captured_at, i.InstanceType AS instance_type,
+       i.Placement.AvailabilityZone AS az, i.LaunchTime AS launch_time, i.RootDeviceType AS root_device_type
+FROM ({sq.RUNNING}) r"""
+USAGE_RATES_SQL = f"""
+SELECT instanceid, "timestamp", cpuutilization AS cpu, {sq.IOPS} AS iops, {sq.NETWORK} AS network
+FROM ({sq.METRICS}) m"""
+PEAK_USAGE_SQL = sq.peak_usage(sq.METRICS)
+UNDERUSED_INSTANCES_SQL = sq.underused(PEAK_USAGE_SQL)
+PEAK_REPORT_SQL = sq.priced(PEAK_USAGE_SQL, ["maxcpu", "maxiops", "maxnetwork"], UNDERUSED_INSTANCES_SQL)
+PERCENTILE_REPORT_EXACT_SQL = sq.priced(sq.exact_percentile_usage(sq.METRICS), ["p95cpu", "p95iops", "p95network"])
+FLEET_COST_BY_TYPE_SQL = f"""
+SELECT f.region, f.instance_type, f.instances, p.price, f.instances * p.price AS hourly_cost FROM (
+  SELECT substr(az, 1, length(az) - 1) AS region, instance_type, count(*) AS instances
+  FROM ({RUNNING_INSTANCES_SQL}) r GROUP BY 1, 2) f
+LEFT JOIN (SELECT instance_type, region, max(priceperunit) AS price FROM ({sq.OFFERS}) o GROUP BY 1, 2) p
+  USING (instance_type, region)"""
+UNPRICED_INSTANCES_SQL = f"""
+SELECT DISTINCT instanceid, instancetype, az FROM ({sq.METRICS}) m
+WHERE NOT EXISTS (SELECT 1 FROM ({sq.OFFERS}) o
+                  WHERE o.instance_type = m.instancetype AND o.region = substr(m.az, 1, length(m.az) - 1))"""
