@@ -17,12 +17,18 @@ REASONS = ["repeated", "other_namespace", "unknown_metric", "null_value", "nan_v
 def sample_reasons(samples: DataFrame) -> DataFrame:
     """Row counts per quality reason; the counts add up to the table's rows.
 
-    Exact copies are counted by grouping on all columns (null equals null and
-    NaN equals NaN there); every copy beyond the first is ``repeated``. Of the
-    remaining valid rows, those with a later-received row for the same
-    (instance, metric, ts) are ``superseded``.
+    Copies and revisions of a sample share (instance_id, metric_name, ts), so
+    the raw rows are hash-partitioned on that key once and every later
+    aggregate runs inside those partitions:
+
+    1. group on all columns (null equals null, NaN equals NaN): every copy
+       beyond the first is ``repeated``; each distinct row gets its reason;
+    2. group on (key, received_at), then on the key: among valid rows, those
+       with a later-received valid row for the key are ``superseded``;
+    3. a global sum of the per-key counts, unpivoted to (reason, rows).
     """
-    distinct = samples.groupBy(*SAMPLE_COLUMNS).agg(F.count("*").alias("copies"))
+    keyed = samples.repartition(*SAMPLE_KEY)
+    distinct = keyed.groupBy(*SAMPLE_COLUMNS).agg(F.count("*").alias("copies"))
     reason = (
         F.when(F.coalesce(F.col("namespace") != "AWS/EC2", F.lit(True)), F.lit("other_namespace"))
         .when(~F.coalesce(fleet_metric(), F.lit(False)), F.lit("unknown_metric"))
@@ -31,19 +37,27 @@ def sample_reasons(samples: DataFrame) -> DataFrame:
         .otherwise(F.lit("candidate"))
     )
     classified = distinct.withColumn("reason", reason)
-    repeated = classified.select(F.lit("repeated").alias("reason"), (F.col("copies") - 1).alias("rows"))
-    invalid = classified.where(F.col("reason") != "candidate").select("reason", F.lit(1).cast("bigint").alias("rows"))
-    per_receipt = (
-        classified.where(F.col("reason") == "candidate")
-        .groupBy(*SAMPLE_KEY, "received_at").agg(F.count("*").alias("n"))
+
+    def count_of(name):
+        return F.count_if(F.col("reason") == name).alias(name)
+
+    per_receipt = classified.groupBy(*SAMPLE_KEY, "received_at").agg(
+        F.sum(F.col("copies") - 1).alias("repeated"),
+        *[count_of(r) for r in REASONS[1:5]],
+        F.count_if(F.col("reason") == "candidate").alias("candidates"),
     )
     per_key = per_receipt.groupBy(*SAMPLE_KEY).agg(
-        F.sum("n").alias("n"), F.max(F.struct("received_at", "n")).alias("latest")
+        *[F.sum(r).alias(r) for r in REASONS[:5]],
+        F.sum("candidates").alias("candidates"),
+        F.max(F.when(F.col("candidates") > 0, F.struct("received_at", "candidates"))).alias("latest"),
+    )
+    per_key = per_key.withColumn("valid", F.coalesce(F.col("latest.candidates"), F.lit(0))).withColumn(
+        "superseded", F.col("candidates") - F.col("valid")
     )
-    valid = per_key.select(F.lit("valid").alias("reason"), F.col("latest.n").alias("rows"))
-    superseded = per_key.select(F.lit("superseded").alias("reason"), (F.col("n") - F.col("latest.n")).alias("rows"))
-    counts = repeated.unionByName(invalid).unionByName(valid).unionByName(superseded)
-    return counts.groupBy("reason").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0)
+    totals = per_key.agg(*[F.sum(r).cast("bigint").alias(r) for r in REASONS])
+    pairs = ", ".join(f"'{r}', `{r}`" for r in REASONS)
+    counts = totals.selectExpr(f"stack({len(REASONS)}, {pairs}) AS (reason, rows)")
+    return counts.where(F.col("rows") > 0)
 
 
 def exact_dedup(samples: DataFrame) -> DataFrame:

@@ -1,16 +1,14 @@
-"""Continuous ingest of the raw feeds with idempotent micro-batch writes.
+"""Continuous ingest of the raw feeds with replay-safe micro-batch writes.
 
-Each micro-batch is written by ``foreachBatch``. Writes are keyed so that a
-batch replayed after a failure changes nothing: rows are appended only when
-absent from the target (anti-join restricted to the partitions the batch
-touches), and per-batch outputs overwrite their own batch partition.
-
-The clean table holds each usable row once, however often it arrives; the
-quarantine is an arrival log that records unusable rows per batch.
+Each micro-batch is written by ``foreachBatch`` into its own ``batch_id``
+partition with dynamic overwrite, so a batch replayed after a failure
+replaces exactly what it wrote before and nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.session import run_dir, use_utc
@@ -19,14 +17,8 @@ from fleetlens.sources.samples import SAMPLE_COLUMNS
 from fleetlens.sources.tables import BENCH_DOCS, SAMPLES, table_path
 from fleetlens.streaming.sources import DOC_SCHEMA, SAMPLE_SCHEMA, file_glob, read_stream
 
-CLEAN_KEY = ["instance_id", "namespace", "metric_name", "ts", "received_at"]
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+# Rows equal on these columns are copies of one sample (the feed repeats rows whole).
+ROW_KEY = ["instance_id", "namespace", "metric_name", "ts", "received_at"]
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -38,31 +30,38 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def append_absent(spark: SparkSession, rows: DataFrame, path: str, key: list[str], day_column: str) -> None:
-    """Append rows whose key is not yet in the table at ``path`` (partitioned by day)."""
-    rows = rows.dropDuplicates(key).withColumn("day", F.to_date(F.col(day_column)))
-    if _path_exists(spark, path):
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        existing = spark.read.parquet(path).where(F.col("day").isin(days)).select(*key, "day")
-        rows = rows.join(existing, [*key, "day"], "left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(path)
+def unusable() -> F.Column:
+    return F.col("value").isNull() | F.isnan("value") | F.col("unit").isNull()
+
+
+def distinct_arrivals(stream: DataFrame, horizon: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive.
+
+    Copies share their receive time, which is part of the key; with a
+    watermark on it, the state keeps keys for ``horizon`` of receive time and
+    a copy arriving after that is behind the watermark and dropped, so it is
+    still never emitted twice. The feed arrives roughly in receive order, far
+    inside the horizon.
+    """
+    seconds = int(horizon.total_seconds())
+    return stream.withWatermark("received_at", f"{seconds} seconds").dropDuplicates(ROW_KEY)
 
 
-def clean_and_quarantine(spark: SparkSession, batch: DataFrame, batch_id: int, clean: str, quarantine: str) -> None:
-    unusable = F.col("value").isNull() | F.isnan("value") | F.col("unit").isNull()
+def split_batch(batch: DataFrame, batch_id: int, clean: str, quarantine: str) -> None:
     batch = batch.persist()
     try:
-        write_batch_partition(batch.where(unusable), quarantine, batch_id)
-        append_absent(spark, batch.where(~unusable), clean, CLEAN_KEY, "ts")
+        write_batch_partition(batch.where(unusable()), quarantine, batch_id)
+        write_batch_partition(batch.where(~unusable()), clean, batch_id)
     finally:
         batch.unpersist()
 
 
 def run_samples_ingest(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    stream = read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger)
+                       max_files_per_trigger: int | None = None,
+                       horizon: dt.timedelta = dt.timedelta(days=2)) -> None:
+    stream = distinct_arrivals(read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger), horizon)
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: clean_and_quarantine(spark, df, i, clean, quarantine))
+        stream.writeStream.foreachBatch(lambda df, i: split_batch(df, i, clean, quarantine))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
