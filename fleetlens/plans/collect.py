@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.timefn import lookback_bounds, utc_instant
 from fleetlens.operators.align import align_metrics
-from fleetlens.operators.rollup import lookback_rollup, period_rollup
+from fleetlens.operators.rollup import lookback_rollup
 from fleetlens.schemas import METRIC_COLUMNS
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.inventory import label_columns, running_listing
@@ -77,9 +77,10 @@ def lookback_samples_job(spark: SparkSession, root: str, now=None, start_hours:
 
 def period_rollup_job(spark: SparkSession, root: str, period_minutes: int = 30,
                       statistic: str = "Maximum", now=None) -> DataFrame:
+    """Look-back samples rolled into periods (one exchange for revision and statistic)."""
     use_utc(spark)
-    samples = lookback_samples(read_table(spark, root, SAMPLES), now)
-    return period_rollup(samples, period_minutes, statistic)
+    return lookback_rollup(read_table(spark, root, SAMPLES), now, period_minutes=period_minutes,
+                           statistic=statistic)
 
 
 def aligned_metrics(spark: SparkSession, root: str, how: str = "inner", now=None) -> DataFrame:

@@ -41,6 +41,9 @@ def stage_prices(spark: SparkSession, root: str, out: str | None = None) -> Data
     names = header_names(lines)
     records = parse_records(lines, names)
     write_staging(records, names, path)
+    typed = staged_prices_typed(spark, path)
+    if typed.columns != names:
+        raise ValueError(f"staged header {typed.columns} differs from the price list header {names}")
     read_back = read_staging(spark, path, infer_types=False)
     # Bare empty fields read back as null; staged records hold no nulls.
     fields = [F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in names]
