@@ -6,9 +6,10 @@ inner alignment keeps the rows whose mask equals the full mask, i.e. the
 periods where every metric the instance reports is present.
 
 After the rollup an instance has at most (metrics x periods in the window)
-datapoints, so partitioning by instance is skew-free here. The datapoints are
-hash-partitioned by instance once; the pivot, the per-instance window and a
-following join on the instance id all reuse that partitioning.
+datapoints, so partitioning by instance is skew-free here, however many raw
+samples the instance sent. The datapoints are hash-partitioned by instance
+once; the pivot, the per-instance window and a following join or aggregate on
+the instance id all reuse that partitioning.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetlens.functions.timefn import period_start
 from fleetlens.schemas import STATISTICS
-from fleetlens.sources.samples import SAMPLE_COLUMNS, in_lookback, valid_samples
+from fleetlens.sources.samples import in_lookback, valid_samples
 
 
 def statistic_of(statistic: str, value: Column) -> Column:
@@ -48,17 +48,20 @@ def lookback_rollup(samples: DataFrame, now=None, start_hours: float = 120, end_
                     period_minutes: int = 30, statistic: str = "Maximum") -> DataFrame:
     """Valid look-back samples -> latest revision per timestamp -> period statistic.
 
-    Both aggregations are keyed by (instance_id, metric_name, period_start) or
-    a refinement of it, so one hash exchange on those columns serves both and
-    the raw samples cross the network once.
+    The revision step is keyed by (instance, metric, ts), the finest key the
+    feed has, so even an instance that sends a large share of all samples is
+    spread evenly over tasks. The period step then aggregates map-side first
+    (at most one partial row per key and task), so its shuffle is small;
+    hashing raw samples by period instead would put each busy period of a
+    hot instance into a single task.
     """
     minutes = check_period(period_minutes)
     window = valid_samples(samples).where(in_lookback(now, start_hours, end_hours))
-    keyed = window.select(*SAMPLE_COLUMNS).withColumn("period_start", period_start(F.col("ts"), minutes))
-    keyed = keyed.repartition("instance_id", "metric_name", "period_start")
-    latest = keyed.groupBy("instance_id", "metric_name", "period_start", "ts").agg(
+    latest = window.groupBy("instance_id", "metric_name", "ts").agg(
         F.max(F.struct("received_at", "value")).alias("r")
     )
-    return latest.groupBy("instance_id", "metric_name", "period_start").agg(
-        statistic_of(statistic, F.col("r.value")).cast("double").alias("value")
+    return (
+        latest.withColumn("period_start", period_start(F.col("ts"), minutes))
+        .groupBy("instance_id", "metric_name", "period_start")
+        .agg(statistic_of(statistic, F.col("r.value")).cast("double").alias("value"))
     )

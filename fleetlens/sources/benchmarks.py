@@ -51,7 +51,11 @@ def distinct_docs(docs: DataFrame) -> DataFrame:
 
 
 def latest_uploads(docs: DataFrame) -> DataFrame:
-    """The latest upload per (account_id, object_key): a rerun replaces earlier ones."""
+    """The latest upload per (account_id, object_key): a rerun replaces earlier ones.
+
+    Exact copies collapse in the same aggregate (map-side first), so no
+    separate de-duplication pass is needed.
+    """
     latest = docs.groupBy(*RUN_KEYS).agg(F.max(F.struct("uploaded_at", "body")).alias("u"))
     return latest.select(*RUN_KEYS, "u.uploaded_at", "u.body")
 
@@ -84,7 +88,7 @@ def interval_bps(intervals: Column) -> Column:
 
 def runs_from_docs(docs: DataFrame) -> DataFrame:
     """Landed runs: latest upload per key, valid JSON only, with the run columns."""
-    parsed = with_parsed(latest_uploads(distinct_docs(docs))).where("valid_json")
+    parsed = with_parsed(latest_uploads(docs)).where("valid_json")
     return parsed.select(
         *DOC_KEYS,
         run_date_of(F.col("object_key")).alias("run_date"),
@@ -120,7 +124,7 @@ def kept_document(body: Column) -> Column:
 
 def landed_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(runs to land, quarantined uploads) from raw upload rows."""
-    parsed = with_parsed(latest_uploads(distinct_docs(docs)))
+    parsed = with_parsed(latest_uploads(docs))
     keys = F.to_json(F.struct(*DOC_KEYS), {"timestampFormat": TIMESTAMP_FORMAT})
     line = F.concat(keys.substr(F.lit(1), F.length(keys) - 1), F.lit(',"document":'),
                     kept_document(F.col("body")), F.lit("}"))

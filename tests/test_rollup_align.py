@@ -44,7 +44,7 @@ def test_rollup_statistics(spark):
     assert [r.value for r in period_rollup(base, 60).collect()] == [8.0]
 
 
-def test_single_exchange_rollup_equals_two_step(spark):
+def test_lookback_rollup_equals_lookback_then_rollup(spark):
     rows = []
     for i in range(200):
         rows.append(sample(f"i-{i % 3}", ["CPUUtilization", "NetworkIn"][i % 2], minutes(i * 3 % 500), float(i),
