@@ -78,3 +78,23 @@ def instance_regions(snapshots: DataFrame) -> DataFrame:
     """Region of every instance id ever listed (an instance never moves region)."""
     flat = snapshots.select("region", F.explode("instances.InstanceId").alias("instance_id"))
     return flat.groupBy("instance_id").agg(F.min("region").alias("region"))
+
+
+def snapshots_from_export(export: DataFrame, account_id: str, region: str, captured_at) -> DataFrame:
+    """Snapshot rows (one per reservation) from a describe-instances style export.
+
+    ``export`` holds ``Reservations: array<struct<ReservationId, OwnerId,
+    Instances: array<...>>>`` per document, as the inventory API returns it
+    (read with ``spark.read.schema(...).json``). Each reservation becomes one
+    snapshot row stamped with the account, region and capture time, the layout
+    :func:`flatten_inventory` reads.
+    """
+    reservations = export.select(F.explode("Reservations").alias("r"))
+    return reservations.select(
+        F.lit(utc_instant(captured_at)).alias("captured_at"),
+        F.lit(account_id).alias("account_id"),
+        F.lit(region).alias("region"),
+        F.col("r.ReservationId").alias("reservation_id"),
+        F.coalesce(F.col("r.OwnerId"), F.lit(account_id)).alias("owner_id"),
+        F.col("r.Instances").alias("instances"),
+    )

@@ -41,3 +41,30 @@ def test_instance_labels_match_metrics_layout(spark):
 def test_instance_regions_cover_every_capture(spark):
     rows = [snapshot(minutes(0), [instance("i-a", state="terminated")], region="eu-west-1")]
     assert instance_regions(snapshots(spark, rows)).first().region == "eu-west-1"
+
+
+def test_export_documents_become_snapshot_rows(spark, scratch_dir):
+    import json
+
+    from fleetlens.sources.inventory import snapshots_from_export
+    from tests.builders import INSTANCE_TYPE
+
+    # Made-up inventory export in the API's nested layout.
+    doc = {"Reservations": [
+        {"ReservationId": "r-1", "OwnerId": "000000000001", "Instances": [
+            {"InstanceId": "i-a", "InstanceType": "m5.large", "State": {"Code": 16, "Name": "running"},
+             "Placement": {"AvailabilityZone": "us-east-1a"}, "RootDeviceType": "ebs",
+             "Tags": [{"Key": "team", "Value": "x"}], "BlockDeviceMappings": []},
+            {"InstanceId": "i-b", "InstanceType": "t3.micro", "State": {"Code": 80, "Name": "stopped"},
+             "Placement": {"AvailabilityZone": "us-east-1b"}}]},
+        {"ReservationId": "r-2", "Instances": [
+            {"InstanceId": "i-c", "InstanceType": "c5.large", "State": {"Code": 16, "Name": "running"},
+             "Placement": {"AvailabilityZone": "us-east-1c"}}]}]}
+    with open(f"{scratch_dir}/export.json", "w") as out:
+        out.write(json.dumps(doc) + "\n")
+    schema = f"Reservations array<struct<ReservationId:string,OwnerId:string,Instances:array<{INSTANCE_TYPE}>>>"
+    export = spark.read.schema(schema).json(f"{scratch_dir}/export.json")
+    snaps = snapshots_from_export(export, "000000000001", "us-east-1", "2026-11-02T00:00:00Z")
+    assert snaps.count() == 2
+    running = sorted(r.instance_id for r in running_instances(snaps, "2026-11-03T00:00:00Z").collect())
+    assert running == ["i-a", "i-c"]
