@@ -52,15 +52,7 @@ def network_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Uploads that cannot serve the network report, with the first reason that applies."""
-    parsed = bench.with_parsed(bench.distinct_docs(_docs(spark, root)))
-    doc_type = F.col("doc.instanceType")
-    reason = (
-        F.when(~F.col("valid_json"), F.lit("invalid_json"))
-        .when(bench.has_field(F.col("body"), "error"), F.lit("error"))
-        .when(doc_type.isNull() | (doc_type == ""), F.lit("no_type"))
-        .when(F.coalesce(F.size("doc.intervals"), F.lit(0)) == 0, F.lit("no_intervals"))
-    )
-    return parsed.select(*bench.DOC_KEYS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return bench.reject_reasons(_docs(spark, root))
 
 
 def intervals_of(runs: DataFrame) -> DataFrame:

@@ -75,6 +75,23 @@ def has_field(body: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(body), F.lit(name)), F.lit(False))
 
 
+def reject_reasons(docs: DataFrame) -> DataFrame:
+    """Distinct uploads that cannot serve the network report, with the first reason.
+
+    Order: ``invalid_json``, ``error`` (the body has an error field),
+    ``no_type`` (instanceType missing or empty), ``no_intervals``.
+    """
+    parsed = with_parsed(distinct_docs(docs))
+    doc_type = F.col("doc.instanceType")
+    reason = (
+        F.when(~F.col("valid_json"), F.lit("invalid_json"))
+        .when(has_field(F.col("body"), "error"), F.lit("error"))
+        .when(doc_type.isNull() | (doc_type == ""), F.lit("no_type"))
+        .when(F.coalesce(F.size("doc.intervals"), F.lit(0)) == 0, F.lit("no_intervals"))
+    )
+    return parsed.select(*DOC_KEYS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def run_date_of(object_key: Column) -> Column:
     """Date of ``network/YYYY/MM/DD/<type>.json``."""
     return F.to_date(F.regexp_extract(object_key, r"^network/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")

@@ -69,11 +69,8 @@ def test_landing_round_trip_and_rerun_partition(spark, scratch_dir):
 
 
 def test_reject_reasons(spark):
-    from fleetlens.plans import network
-
     d = docs(spark, [("a", "k1", minutes(0), "not json"), ("a", "k2", minutes(0), body([1e9], error="x")),
                      ("a", "k3", minutes(0), body([1e9], drop_type=True)), ("a", "k4", minutes(0), body([1e9], itype="")),
                      ("a", "k5", minutes(0), body([])), ("a", "k6", minutes(0), body([1e9]))])
-    parsed = bench.with_parsed(d)
-    assert [r.valid_json for r in parsed.orderBy("object_key").collect()] == [False, True, True, True, True, True]
-    assert network is not None
+    reasons = {r.object_key: r.reason for r in bench.reject_reasons(d).collect()}
+    assert reasons == {"k1": "invalid_json", "k2": "error", "k3": "no_type", "k4": "no_type", "k5": "no_intervals"}
