@@ -17,9 +17,15 @@ _RAW_QUOTE = ""
 
 
 def write_metrics(metrics: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the metrics table partitioned by run (statistic, run_date, region, dates)."""
+    """Write the metrics table partitioned by run (statistic, run_date, region, dates).
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then writes few, evenly sized files per run partition and splits a large
+    region over several tasks instead of one.
+    """
     (
-        metrics.write.mode("overwrite")
+        metrics.hint("rebalance", *METRICS_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(*METRICS_PARTITIONS)

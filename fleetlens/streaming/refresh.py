@@ -64,7 +64,8 @@ def closed_periods_batch(samples: DataFrame, period_minutes: int = 30, statistic
     """Batch form of the refresh over a bounded set of samples (backfills, checks).
 
     Same counting rule and statistic; a period is closed when it ends at
-    least ``close_after`` before the newest counted sample time.
+    least ``close_after`` before the newest counted sample time (one scalar
+    aggregate, read before the main plan runs).
     """
     minutes = check_period(period_minutes)
     counted = counted_samples(samples, minutes, lateness)
@@ -74,10 +75,12 @@ def closed_periods_batch(samples: DataFrame, period_minutes: int = 30, statistic
     periods = latest.groupBy("instance_id", "metric_name", F.window("ts", f"{minutes} minutes")).agg(
         statistic_of(statistic, F.col("r.value")).cast("double").alias("value")
     )
-    newest = counted.agg(F.max("ts").alias("newest"))
-    closed = periods.crossJoin(F.broadcast(newest)).where(
-        F.col("window.end") <= F.col("newest") - F.expr(f"INTERVAL {_interval(close_after)}")
-    )
+    newest = counted.agg(F.max("ts")).first()[0]
+    if newest is None:
+        return periods.limit(0).select(
+            "instance_id", "metric_name", F.col("window.start").alias("period_start"), "value")
+    cutoff = newest - close_after
+    closed = periods.where(F.col("window.end") <= F.lit(cutoff))
     return closed.select("instance_id", "metric_name", F.col("window.start").alias("period_start"), "value")
 
 
