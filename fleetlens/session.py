@@ -34,6 +34,11 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (open periods, de-duplication keys, running peaks) lives
+        # in RocksDB off the JVM heap, with changelog checkpoints.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
