@@ -77,23 +77,28 @@ def keep_underused(peaks: DataFrame, threshold: float = 60.0) -> DataFrame:
     return flagged.where(F.col("topcpu") < F.lit(float(threshold))).drop("topcpu")
 
 
-def price_usage(usage: DataFrame, offers: DataFrame, measures: list[str]) -> DataFrame:
+def price_usage(usage: DataFrame, offers: DataFrame, measures: list[str],
+                offers_bound: int | None = None) -> DataFrame:
     """Attach each usage group's offers by instance type and zone region.
 
     Offers come from the price list, whose size does not grow with the fleet;
-    they are broadcast after a row-count check, else joined by shuffle.
+    they are broadcast when a row bound (``offers_bound``, e.g. the price
+    list's line count) or a count proves them small, else joined by shuffle.
     """
     priced = usage.withColumn("offer_region", zone_region(F.col("az"))).join(
-        bounded_broadcast(offers),
+        bounded_broadcast(offers, upper_bound=offers_bound),
         (F.col("instancetype") == F.col("instance_type")) & (F.col("offer_region") == F.col("region")),
     )
     return priced.select(*REPORT_KEYS, *measures, "instancetags")
 
 
-def peak_report(metrics: DataFrame, offers: DataFrame, threshold: float = 60.0) -> DataFrame:
+def peak_report(metrics: DataFrame, offers: DataFrame, threshold: float = 60.0,
+                offers_bound: int | None = None) -> DataFrame:
     groups = keep_underused(peak_usage(metrics), threshold)
-    return price_usage(groups, offers, ["maxcpu", "maxiops", "maxnetwork"])
+    return price_usage(groups, offers, ["maxcpu", "maxiops", "maxnetwork"], offers_bound)
 
 
-def percentile_report(metrics: DataFrame, offers: DataFrame, exact: bool = False) -> DataFrame:
-    return price_usage(percentile_usage(metrics, exact=exact), offers, ["p95cpu", "p95iops", "p95network"])
+def percentile_report(metrics: DataFrame, offers: DataFrame, exact: bool = False,
+                      offers_bound: int | None = None) -> DataFrame:
+    return price_usage(percentile_usage(metrics, exact=exact), offers, ["p95cpu", "p95iops", "p95network"],
+                       offers_bound)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.operators import usage
 from fleetlens.plans.collect import metrics_plan
-from fleetlens.plans.prices import on_demand_offers
+from fleetlens.plans.prices import offers_bound, on_demand_offers
 from fleetlens.schemas import METRICS_COLUMNS
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.legacy import import_archive, metrics_as_archive_text
@@ -39,13 +39,14 @@ def metrics_run_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_report_legacy(spark: SparkSession, root: str, threshold: float = 60.0) -> DataFrame:
     """The peak report over the whole archive (all runs and statistics)."""
-    return usage.peak_report(import_legacy_metrics(spark, root), on_demand_offers(spark, root), threshold)
+    return usage.peak_report(import_legacy_metrics(spark, root), on_demand_offers(spark, root), threshold,
+                             offers_bound(spark, root))
 
 
 def percentile_report_legacy(spark: SparkSession, root: str) -> DataFrame:
     """Exact 95th-percentile report over the whole archive; overlapping runs count per run."""
     return usage.percentile_report(import_legacy_metrics(spark, root), on_demand_offers(spark, root),
-                                   exact=True)
+                                   exact=True, offers_bound=offers_bound(spark, root))
 
 
 def metrics_union(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.percentiles import approx_percentile
 from fleetlens.operators.joins import bounded_broadcast
-from fleetlens.plans.prices import on_demand_offers
+from fleetlens.plans.prices import offers_bound, on_demand_offers
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources import benchmarks as bench
 from fleetlens.sources.tables import BENCH_DOCS, read_table
@@ -126,7 +126,8 @@ def network_per_dollar(spark: SparkSession, root: str) -> DataFrame:
     prices = on_demand_offers(spark, root).select(
         F.col("instance_type").alias("instancetype"), "region", "priceperunit"
     ).distinct()
-    joined = report.join(bounded_broadcast(prices), ["instancetype", "region"])
+    joined = report.join(bounded_broadcast(prices, upper_bound=offers_bound(spark, root)),
+                         ["instancetype", "region"])
     return joined.select(
         "region", "instancetype", "priceperunit", "avg_gbps",
         F.when(F.col("priceperunit") != 0, F.col("avg_gbps") / F.col("priceperunit")).alias("gbps_per_dollar"),

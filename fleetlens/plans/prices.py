@@ -73,6 +73,11 @@ def on_demand_offers(spark: SparkSession, root: str) -> DataFrame:
     return on_demand_offers_of(prices(spark, root))
 
 
+def offers_bound(spark: SparkSession, root: str) -> int:
+    """Upper bound on the offer count: the price list's line count (a metadata-cheap count)."""
+    return read_table(spark, root, PRICE_LINES).count()
+
+
 def duplicate_offers(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_offers_of(on_demand_offers(spark, root))
 

@@ -9,7 +9,7 @@ from fleetlens.functions.tags import first_tag_value
 from fleetlens.operators import usage
 from fleetlens.operators.joins import bounded_broadcast
 from fleetlens.plans.collect import metrics_plan
-from fleetlens.plans.prices import on_demand_offers
+from fleetlens.plans.prices import offers_bound, on_demand_offers
 from fleetlens.session import use_utc
 from fleetlens.sources.inventory import running_instances as running_instances_of
 from fleetlens.sources.inventory import running_listing
@@ -35,18 +35,20 @@ def percentile_usage(spark: SparkSession, root: str, exact: bool = False, **para
 
 def peak_report(spark: SparkSession, root: str, threshold: float = 60.0, **params) -> DataFrame:
     """Under-used instances (peak CPU below the threshold) with their on-demand offers."""
-    return usage.peak_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root), threshold)
+    return usage.peak_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root), threshold,
+                             offers_bound(spark, root))
 
 
 def percentile_report(spark: SparkSession, root: str, **params) -> DataFrame:
     """95th-percentile usage per instance variant (approximate) with offers."""
-    return usage.percentile_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root))
+    return usage.percentile_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root),
+                                   offers_bound=offers_bound(spark, root))
 
 
 def percentile_report_exact(spark: SparkSession, root: str, **params) -> DataFrame:
     """As :func:`percentile_report` with nearest-rank exact percentiles."""
     return usage.percentile_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root),
-                                   exact=True)
+                                   exact=True, offers_bound=offers_bound(spark, root))
 
 
 def running_instances(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -66,7 +68,8 @@ def fleet_cost_by_type(spark: SparkSession, root: str, now=None) -> DataFrame:
         on_demand_offers(spark, root).groupBy("instance_type", "region")
         .agg(F.max("priceperunit").alias("price"))
     )
-    costed = fleet.join(bounded_broadcast(price), ["instance_type", "region"], "left")
+    costed = fleet.join(bounded_broadcast(price, upper_bound=offers_bound(spark, root)),
+                        ["instance_type", "region"], "left")
     return costed.select(
         "region", "instance_type", "instances", "price",
         (F.col("instances") * F.col("price")).alias("hourly_cost"),
@@ -82,7 +85,8 @@ def unpriced_instances(spark: SparkSession, root: str, **params) -> DataFrame:
     keys = on_demand_offers(spark, root).select(
         F.col("instance_type").alias("instancetype"), "region"
     ).distinct()
-    return variants.join(bounded_broadcast(keys), ["instancetype", "region"], "left_anti").select(
+    return variants.join(bounded_broadcast(keys, upper_bound=offers_bound(spark, root)),
+                         ["instancetype", "region"], "left_anti").select(
         "instanceid", "instancetype", "az"
     )
 
