@@ -1,8 +1,7 @@
 """Period rollup: samples to one statistic per instance, metric and period.
 
-Periods are epoch-aligned in UTC. The rollup is a plain grouped aggregate, so
-Spark combines partial results map-side; a hot instance spreads over its
-(metric, period) keys instead of landing in one task.
+Periods are epoch-aligned in UTC. The period statistic is a plain grouped
+aggregate, so Spark combines partial results map-side before its shuffle.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Build the typed wide metrics table.
 
 Plan: current listing (latest capture per account and region, running
-instances) -> label columns; valid look-back samples -> latest revision ->
-period statistic (one exchange) -> alignment (one exchange by instance) ->
-join to the listing on the instance id -> run columns -> partitioned Parquet.
+instances) -> label columns; valid look-back samples -> latest revision per
+timestamp (exchange on instance, metric, ts) -> period statistic (combined
+map-side, small exchange) -> alignment (exchange by instance) -> join to the
+listing on the instance id -> run columns -> partitioned Parquet.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlens.functions.timefn import lookback_bounds, utc_instant
 from fleetlens.operators.align import align_metrics
 from fleetlens.operators.rollup import lookback_rollup
+from fleetlens.plans import sqlparts as sq
 from fleetlens.schemas import METRIC_COLUMNS
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.inventory import label_columns, running_listing
 from fleetlens.sources.samples import lookback_samples
 from fleetlens.sources.sinks import read_metrics, write_metrics
 from fleetlens.sources.tables import INVENTORY, SAMPLES, read_table
-from fleetlens.plans import sqlparts as sq
 
 
 def build_metrics(snapshots: DataFrame, samples: DataFrame, now=None, statistic: str = "Maximum",
@@ -77,7 +78,7 @@ def lookback_samples_job(spark: SparkSession, root: str, now=None, start_hours:
 
 def period_rollup_job(spark: SparkSession, root: str, period_minutes: int = 30,
                       statistic: str = "Maximum", now=None) -> DataFrame:
-    """Look-back samples rolled into periods (one exchange for revision and statistic)."""
+    """Look-back samples (latest revision per timestamp) rolled into periods."""
     use_utc(spark)
     return lookback_rollup(read_table(spark, root, SAMPLES), now, period_minutes=period_minutes,
                            statistic=statistic)
