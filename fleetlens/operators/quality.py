@@ -17,18 +17,18 @@ REASONS = ["repeated", "other_namespace", "unknown_metric", "null_value", "nan_v
 def sample_reasons(samples: DataFrame) -> DataFrame:
     """Row counts per quality reason; the counts add up to the table's rows.
 
-    Copies and revisions of a sample share (instance_id, metric_name, ts), so
-    the raw rows are hash-partitioned on that key once and every later
-    aggregate runs inside those partitions:
-
-    1. group on all columns (null equals null, NaN equals NaN): every copy
-       beyond the first is ``repeated``; each distinct row gets its reason;
-    2. group on (key, received_at), then on the key: among valid rows, those
-       with a later-received valid row for the key are ``superseded``;
-    3. a global sum of the per-key counts, unpivoted to (reason, rows).
+    1. Group on all columns (null equals null, NaN equals NaN): copies are
+       counted map-side before the shuffle, so even a row repeated a huge
+       number of times costs one row per task; every copy beyond the first
+       is ``repeated`` and each distinct row gets its reason.
+    2. The distinct rows are hash-partitioned once on (instance_id,
+       metric_name, ts), the key that copies and revisions share; grouping on
+       (key, received_at) and then on the key runs inside those partitions.
+       Among valid rows, those with a later-received valid row for the key
+       are ``superseded``.
+    3. A global sum of the per-key counts, unpivoted to (reason, rows).
     """
-    keyed = samples.repartition(*SAMPLE_KEY)
-    distinct = keyed.groupBy(*SAMPLE_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = samples.groupBy(*SAMPLE_COLUMNS).agg(F.count("*").alias("copies")).repartition(*SAMPLE_KEY)
     reason = (
         F.when(F.coalesce(F.col("namespace") != "AWS/EC2", F.lit(True)), F.lit("other_namespace"))
         .when(~F.coalesce(fleet_metric(), F.lit(False)), F.lit("unknown_metric"))

@@ -2,9 +2,11 @@
 
 Groups are (instanceid, instancetags, instancetype, az): a retagged or
 resized instance has one group per variant. Rates are computed per row
-before any aggregate. The metrics rows are hash-partitioned by instance id
-once, which serves the group aggregate, the per-instance threshold window and
-the offer join's probe side alike.
+before any aggregate. The group aggregates combine map-side (maxima, quantile
+sketches, and the value counts behind exact percentiles), so repeated rows
+shrink before the shuffle; the per-instance threshold window then runs over
+groups, not rows. Over a freshly built metrics table, which is already
+partitioned by instance, neither step adds an exchange.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def usage_rates(metrics: DataFrame, sample_seconds: int = 60) -> DataFrame:
 
 
 def _rated(metrics: DataFrame, sample_seconds: int) -> DataFrame:
-    rows = metrics.where(F.col("accountid").isNotNull()).repartition("instanceid")
+    rows = metrics.where(F.col("accountid").isNotNull())
     return rows.select(
         *GROUP_KEYS,
         F.col("cpuutilization").alias("cpu"),
