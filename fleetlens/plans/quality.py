@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from fleetlens.functions.percentiles import approx_percentile
 from fleetlens.functions.tags import tag_string
 from fleetlens.functions.timefn import lookback_bounds, utc_instant
-from fleetlens.operators.joins import bounded_broadcast
 from fleetlens.operators.quality import exact_dedup, late_rows, sample_reasons
 from fleetlens.operators.rollup import period_rollup
 from fleetlens.plans import sqlparts as sq
@@ -17,6 +15,10 @@ from fleetlens.sources.samples import lookback_samples, valid_samples
 from fleetlens.sources.tables import INVENTORY, SAMPLES, read_table
 
 
+# Size parameter of the KLL quantile sketches (rank error well under 0.5%).
+KLL_K = 2000
+
+
 def _samples(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, root, SAMPLES)
@@ -151,21 +153,29 @@ def burstable_credit_exhaustion(spark: SparkSession, root: str, now=None, floor:
     )
 
 
-def type_cpu_percentiles(spark: SparkSession, root: str, now=None) -> DataFrame:
+def type_cpu_percentiles(spark: SparkSession, root: str, now=None, sketch_k: int = KLL_K) -> DataFrame:
     """CPU percentiles per instance type over all valid look-back samples of running instances.
 
-    The listing is broadcast when a row count proves it small; quantiles use
-    Spark's mergeable sketch, so the aggregation combines partial results.
+    Each instance's samples are summarized into a mergeable KLL quantile
+    sketch first (combined map-side), so the join with the listing sees one
+    row per instance however many samples a hot instance sends; the sketches
+    are then merged per type. With ``sketch_k`` = 2000 the rank error stays
+    far below 1% of the sample count.
     """
     instant = utc_instant(now)
-    cpu = _cpu_lookback(spark, root, instant).select("instance_id", "value")
+    cpu = _cpu_lookback(spark, root, instant)
+    per_instance = cpu.groupBy("instance_id").agg(
+        F.count("*").alias("samples"), F.kll_sketch_agg_double("value", sketch_k).alias("sketch")
+    )
     types = running_instances(_inventory(spark, root), instant).select("instance_id", "instance_type")
-    joined = cpu.join(bounded_broadcast(types), "instance_id")
-    return joined.groupBy("instance_type").agg(
-        F.count("*").alias("samples"),
-        approx_percentile("value", 0.5).alias("p50"),
-        approx_percentile("value", 0.95).alias("p95"),
-        approx_percentile("value", 0.99).alias("p99"),
+    per_type = per_instance.join(types, "instance_id").groupBy("instance_type").agg(
+        F.sum("samples").alias("samples"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    return per_type.select(
+        "instance_type",
+        "samples",
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name)
+          for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))],
     )
 
 
