@@ -1,17 +1,19 @@
 """Continuous ingest of the raw feeds with replay-safe micro-batch writes.
 
-Each micro-batch is written by ``foreachBatch`` into its own ``batch_id``
-partition with dynamic overwrite, so a batch replayed after a failure
-replaces exactly what it wrote before and nothing is lost or repeated.
+Each micro-batch is written by ``foreachBatch`` either into its own
+``batch_id`` partition or by overwriting exactly the partitions it merges,
+with dynamic overwrite; a batch replayed after a failure writes the same
+rows again, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.session import run_dir, use_utc
+from fleetlens.session import run_dir, shared_dir, use_utc
 from fleetlens.sources import benchmarks as bench
 from fleetlens.sources.samples import SAMPLE_COLUMNS
 from fleetlens.sources.tables import BENCH_DOCS, SAMPLES, table_path
@@ -76,41 +78,81 @@ def samples_ingest_stream(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(f"{base}/clean").select(*SAMPLE_COLUMNS)
 
 
-def log_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, log: str, quarantine: str) -> None:
-    """Record every upload of the batch with its parsed run; set aside invalid JSON."""
-    parsed = bench.with_parsed(bench.distinct_docs(batch)).persist()
+UPLOAD_COLUMNS = [*bench.DOC_KEYS, "valid_json", "run_date", "region", "instancetype", "interval_bps"]
+
+
+def parsed_uploads(docs: DataFrame) -> DataFrame:
+    """Every upload with its parse result and run columns (invalid ones flagged)."""
+    parsed = bench.with_parsed(docs)
+    return parsed.select(
+        *bench.DOC_KEYS,
+        "valid_json",
+        bench.run_date_of(F.col("object_key")).alias("run_date"),
+        F.col("doc.region").alias("region"),
+        F.col("doc.instanceType").alias("instancetype"),
+        bench.interval_bps(F.col("doc.intervals")).alias("interval_bps"),
+    )
+
+
+def latest_per_run(uploads: DataFrame) -> DataFrame:
+    latest = uploads.groupBy(*bench.RUN_KEYS).agg(
+        F.max(F.struct(*[c for c in UPLOAD_COLUMNS if c not in bench.RUN_KEYS])).alias("u")
+    )
+    return latest.select(*bench.RUN_KEYS, *[F.col(f"u.{c}").alias(c) for c in UPLOAD_COLUMNS if c not in bench.RUN_KEYS])
+
+
+def _landed_partitions(spark: SparkSession, landed: str, dates: list) -> DataFrame | None:
+    try:
+        current = spark.read.parquet(landed)
+    except AnalysisException:
+        return None
+    wanted = F.col("run_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        wanted = wanted | F.col("run_date").isNull()
+    return current.where(wanted).select(*UPLOAD_COLUMNS)
+
+
+def upsert_uploads(spark: SparkSession, batch: DataFrame, batch_id: int, landed: str, quarantine: str) -> None:
+    """Merge one micro-batch of uploads into the landed runs, keyed by (account_id, object_key).
+
+    The landed table is partitioned by run date (an object key always maps to
+    one date). The batch's uploads are merged with the landed rows of the
+    dates it touches and the latest upload per key is kept; a later upload
+    that is not valid JSON supersedes the run and is kept flagged, so readers
+    see the run as set aside. The merged rows are checkpointed (lineage cut
+    from the table being replaced), then only those date partitions are
+    overwritten. Replaying a batch produces the same rows.
+    """
+    uploads = parsed_uploads(bench.distinct_docs(batch)).persist()
     try:
-        write_batch_partition(parsed.where(~F.col("valid_json")).select(*bench.DOC_KEYS, "body"),
-                              quarantine, batch_id)
-        uploads = parsed.select(
-            *bench.DOC_KEYS,
-            "valid_json",
-            bench.run_date_of(F.col("object_key")).alias("run_date"),
-            F.col("doc.region").alias("region"),
-            F.col("doc.instanceType").alias("instancetype"),
-            bench.interval_bps(F.col("doc.intervals")).alias("interval_bps"),
+        write_batch_partition(
+            bench.with_parsed(batch).where(~F.col("valid_json")).select(*bench.DOC_KEYS, "body"),
+            quarantine, batch_id,
+        )
+        dates = [r["run_date"] for r in uploads.select("run_date").distinct().collect()]
+        current = _landed_partitions(spark, landed, dates)
+        candidates = uploads if current is None else uploads.unionByName(current)
+        merged = latest_per_run(candidates).checkpoint()
+        (
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_date").parquet(landed)
         )
-        write_batch_partition(uploads, log, batch_id)
     finally:
-        parsed.unpersist()
+        uploads.unpersist()
 
 
-def landed_state(spark: SparkSession, log: str) -> DataFrame:
-    """Current runs: the latest logged upload per (account_id, object_key), if it parsed."""
-    uploads = spark.read.parquet(log)
-    latest = uploads.groupBy(*bench.RUN_KEYS).agg(
-        F.max(F.struct("uploaded_at", "valid_json", "run_date", "region", "instancetype", "interval_bps")).alias("u")
-    )
-    return latest.where("u.valid_json").select(
-        *bench.RUN_KEYS, "u.uploaded_at", "u.run_date", "u.region", "u.instancetype", "u.interval_bps"
-    )
+def landed_state(spark: SparkSession, landed: str) -> DataFrame:
+    """Current runs: the latest upload per (account_id, object_key), when it parsed."""
+    rows = spark.read.parquet(landed).where("valid_json")
+    return rows.select(*bench.RUN_KEYS, "uploaded_at", "run_date", "region", "instancetype", "interval_bps")
 
 
-def run_benchmark_ingest(spark: SparkSession, source: str, log: str, quarantine: str, checkpoint: str,
+def run_benchmark_ingest(spark: SparkSession, source: str, landed: str, quarantine: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
+    shared_dir(spark)
     stream = read_stream(spark, source, DOC_SCHEMA, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: log_uploads(spark, df, i, log, quarantine))
+        stream.writeStream.foreachBatch(lambda df, i: upsert_uploads(spark, df, i, landed, quarantine))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
@@ -119,6 +161,6 @@ def run_benchmark_ingest(spark: SparkSession, source: str, log: str, quarantine:
 def benchmark_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     use_utc(spark)
     base = out or run_dir(spark, "benchmark-ingest")
-    run_benchmark_ingest(spark, file_glob(table_path(root, BENCH_DOCS)), f"{base}/uploads",
+    run_benchmark_ingest(spark, file_glob(table_path(root, BENCH_DOCS)), f"{base}/landed",
                          f"{base}/quarantine", f"{base}/checkpoint")
-    return landed_state(spark, f"{base}/uploads")
+    return landed_state(spark, f"{base}/landed")

@@ -103,9 +103,11 @@ def test_benchmark_ingest_matches_batch_landing(spark, scratch_dir):
     os.makedirs(src)
     for i, u in enumerate(sorted(uploads, key=lambda u: u[2])):
         docs(spark, [u]).write.parquet(f"{src}/u{i:03d}")
-    args = (f"{src}/*", f"{scratch_dir}/log", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck")
+    args = (f"{src}/*", f"{scratch_dir}/landed", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck")
     run_benchmark_ingest(spark, *args, max_files_per_trigger=2)
     run_benchmark_ingest(spark, *args, max_files_per_trigger=2)
-    state = sorted(landed_state(spark, f"{scratch_dir}/log").collect())
+    landed = spark.read.parquet(f"{scratch_dir}/landed")
+    assert landed.count() == landed.select("account_id", "object_key").distinct().count()
+    state = sorted(landed_state(spark, f"{scratch_dir}/landed").collect())
     assert state == sorted(bench.runs_from_docs(docs(spark, uploads)).collect())
     assert len(state) == 2
