@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from fleetlens.functions.timefn import seconds_between
 from fleetlens.sources.samples import SAMPLE_COLUMNS, SAMPLE_KEY, fleet_metric
 
 REASONS = ["repeated", "other_namespace", "unknown_metric", "null_value", "nan_value", "superseded", "valid"]
@@ -67,7 +68,7 @@ def exact_dedup(samples: DataFrame) -> DataFrame:
 
 def late_rows(samples: DataFrame, lag_seconds: float = 3600.0) -> DataFrame:
     """Distinct rows that arrived more than ``lag_seconds`` after their time."""
-    lateness = (F.unix_micros("received_at") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
+    lateness = seconds_between(F.col("received_at"), F.col("ts"))
     late = samples.withColumn("lateness_s", lateness).where(F.col("lateness_s") > F.lit(float(lag_seconds)))
     return late.select("instance_id", "namespace", "metric_name", "ts", "received_at", "lateness_s").dropDuplicates(
         ["instance_id", "namespace", "metric_name", "ts", "received_at"]

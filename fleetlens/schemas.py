@@ -49,11 +49,3 @@ METRICS_SCHEMA = T.StructType(
 METRICS_COLUMNS = [f.name for f in METRICS_SCHEMA.fields]
 # Columns of one metrics row without the run partition columns.
 METRICS_ROW_COLUMNS = [c for c in METRICS_COLUMNS if c not in METRICS_PARTITIONS]
-
-# The archive's original column names, in the order its files hold them.
-ARCHIVE_COLUMNS = [
-    "CPUUtilization", "timestamp", "humanReadableTimestamp", "accountId", "az", "instanceId",
-    "instanceType", "instanceTags", "ebsBacked", "volumeIds", "instanceLaunchTime",
-    "humanReadableInstanceLaunchTime", "NetworkIn", "NetworkOut", "DiskReadOps", "DiskWriteOps",
-    "CPUCreditBalance", "CPUSurplusCreditBalance",
-]

@@ -30,21 +30,6 @@ BODY_SCHEMA = T.StructType(
     ]
 )
 
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("account_id", T.StringType()),
-        T.StructField("object_key", T.StringType()),
-        T.StructField("uploaded_at", T.TimestampType()),
-        T.StructField("instanceType", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("intervals", BODY_SCHEMA["intervals"].dataType),
-        T.StructField("run_date", T.DateType()),
-        T.StructField("run_region", T.StringType()),
-        T.StructField("client_type", T.StringType()),
-    ]
-)
-
-
 def distinct_docs(docs: DataFrame) -> DataFrame:
     """Uploads without exact repeats (rows equal on the upload keys are copies)."""
     return docs.dropDuplicates(DOC_KEYS)

@@ -18,7 +18,6 @@ from fleetlens.schemas import METRIC_COLUMNS, METRICS_COLUMNS, METRICS_ROW_COLUM
 ARCHIVE_PATH = (
     r"metrics/([^/]+)/(\d{4}/\d{2}/\d{2})/([^/]+)-\[(\d{4}-\d{2}-\d{2})\]-\[(\d{4}-\d{2}-\d{2})\]\.parquet$"
 )
-TEXT_COLUMNS = ["accountid", "az", "instanceid", "instancetype", "instancetags", "volumeids"]
 TIME_COLUMNS = ["timestamp", "humanreadabletimestamp", "instancelaunchtime", "humanreadableinstancelaunchtime"]
 
 

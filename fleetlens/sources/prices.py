@@ -23,7 +23,6 @@ PRICE_COLUMNS = [
     "location", "instance_type", "vcpu", "memory", "storage", "network_performance",
     "processor_architecture", "tenancy", "operating_system", "capacitystatus",
 ]
-SOFTWARE_COLUMN = "pre_installed_s/w"
 
 
 def normalize_name(name: str) -> str:
