@@ -101,3 +101,25 @@ def test_approx_percentile_rank_within_one_percent(spark, n):
     value = df.agg(approx_percentile("x", 0.95)).first()[0]
     rank = value + 1
     assert abs(rank - math.ceil(0.95 * n)) <= max(1, 0.01 * n)
+
+
+def test_tag_string_matches_plain_python_on_random_tags(spark):
+    import random
+    import re
+
+    rng = random.Random(7)
+    alphabet = "abcXYZ09 ,|:/\\\"'\t-_*.éü界😀"
+
+    def text():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+
+    def expected(tags):
+        if not tags:
+            return ""
+        clean = [re.sub(r"[^a-zA-Z0-9 \-_*.]", "", (t or "").replace(",", " ")) for pair in tags for t in pair]
+        return " | ".join(f"{clean[i]}:{clean[i + 1]}" for i in range(0, len(clean), 2))
+
+    cases = [[(text(), text()) for _ in range(rng.randint(0, 5))] for _ in range(300)] + [None, [(None, "v")]]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, " + TAGS)
+    got = {r.i: r.s for r in df.select("i", tag_string(F.col("tags")).alias("s")).collect()}
+    assert all(got[i] == expected(c) for i, c in enumerate(cases))

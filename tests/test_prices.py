@@ -61,3 +61,16 @@ def test_staging_round_trip_keeps_every_field(spark, scratch_dir):
     assert got == sorted(tuple(r) for r in RECORDS)
     typed = read_staging(spark, f"{scratch_dir}/staged", infer_types=True)
     assert dict(typed.dtypes)["PricePerUnit"] == "double"
+
+
+def test_parsing_matches_python_csv_on_random_records(spark):
+    import random
+
+    from fleetlens.sources.prices import parse_records
+
+    rng = random.Random(11)
+    alphabet = 'ab ,"|\\\'x.$-/é'
+    records = [["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in HEADER] for _ in range(300)]
+    lines = price_lines(spark, records)
+    parsed = parse_records(lines, HEADER).orderBy("line_no").collect()
+    assert [[r[name] for name in HEADER] for r in parsed] == records
