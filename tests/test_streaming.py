@@ -85,11 +85,13 @@ def test_peak_stream_restart(spark, scratch_dir):
     src = f"{scratch_dir}/src"
     os.makedirs(src)
     write_files(spark, src, batches[:4])
-    args = (f"{src}/*", f"{scratch_dir}/updates", f"{scratch_dir}/ck")
+    args = (f"{src}/*", f"{scratch_dir}/current", f"{scratch_dir}/ck")
     run_peak_usage(spark, *args, max_files_per_trigger=1)
     write_files(spark, src, batches[4:], start=4)
     run_peak_usage(spark, *args, max_files_per_trigger=3)
-    peaks = {r.instance_id: (r.max_cpu, r.last_ts.replace(tzinfo=None)) for r in current_peaks(spark, f"{scratch_dir}/updates").collect()}
+    rows = current_peaks(spark, f"{scratch_dir}/current").collect()
+    peaks = {r.instance_id: (r.max_cpu, r.last_ts.replace(tzinfo=None)) for r in rows}
+    assert len(rows) == len(peaks)
     assert peaks == {"i-a": (99.0, minutes(590).replace(tzinfo=None))}
 
 
