@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 PREAMBLE_LINES = 5
 HEADER_LINE = PREAMBLE_LINES + 1
+# First field of the price list's header line.
+HEADER_FIRST_FIELD = "SKU"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000"}
 
 # Columns of the published prices table that the reports and checks read.
@@ -55,7 +57,11 @@ def parse_records(price_lines: DataFrame, names: list[str],
 def prices_table(price_lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Normalized prices: every field as text, ``vcpu`` int, ``priceperunit`` double."""
     names = names or header_names(price_lines)
-    records = parse_records(price_lines, names)
+    return typed_prices(parse_records(price_lines, names), names)
+
+
+def typed_prices(records: DataFrame, names: list[str]) -> DataFrame:
+    """Records with the header's names -> normalized names, ``vcpu`` and price typed."""
     columns = []
     for name in names:
         target = normalize_name(name)
@@ -68,6 +74,33 @@ def prices_table(price_lines: DataFrame, names: list[str] | None = None) -> Data
     return records.select(*columns)
 
 
+def file_records(spark: SparkSession, path: str, header_first_field: str = HEADER_FIRST_FIELD) -> tuple[list[str], DataFrame]:
+    """Header names and records of a price-list CSV file read as text.
+
+    Lines carry no numbers in a distributed read, so the header is found by
+    its first field and the preamble by its shape: preamble records have two
+    fields, records as many as the header. Records must not span lines.
+    """
+    text = spark.read.text(path)
+    first = text.where(F.col("value").startswith(f'"{header_first_field}"')).select("value").take(1)
+    if not first:
+        raise ValueError(f"no header line starting with {header_first_field!r} in {path}")
+    header_line = first[0]["value"]
+    names = parse_csv_line(header_line)
+    ddl = ", ".join(f"c{i} STRING" for i in range(len(names)))
+    parsed = text.where(F.col("value") != F.lit(header_line)).select(
+        F.from_csv(F.col("value"), ddl, CSV_OPTIONS).alias("r")
+    )
+    records = parsed.where(F.col(f"r.c{len(names) - 1}").isNotNull())
+    return names, records.select(*[F.col(f"r.c{i}").alias(n) for i, n in enumerate(names)])
+
+
+def prices_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """The normalized prices table straight from a price-list CSV file."""
+    names, records = file_records(spark, path)
+    return typed_prices(records, names)
+
+
 def write_prices(prices: DataFrame, path: str) -> None:
     """Publish the prices table, replacing the previous load."""
     prices.write.mode("overwrite").parquet(path)

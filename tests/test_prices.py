@@ -74,3 +74,14 @@ def test_parsing_matches_python_csv_on_random_records(spark):
     lines = price_lines(spark, records)
     parsed = parse_records(lines, HEADER).orderBy("line_no").collect()
     assert [[r[name] for name in HEADER] for r in parsed] == records
+
+
+def test_reading_the_csv_file_matches_the_line_table(spark, scratch_dir):
+    from fleetlens.sources.prices import prices_from_file
+
+    lines = price_lines(spark, RECORDS)
+    with open(f"{scratch_dir}/prices.csv", "w") as out:
+        for row in sorted(lines.collect()):
+            out.write(row.line + "\n")
+    from_file = prices_from_file(spark, f"{scratch_dir}/prices.csv")
+    assert sorted(from_file.collect()) == sorted(prices_table(lines).collect())
