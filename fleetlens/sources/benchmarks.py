@@ -162,6 +162,23 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     )
 
 
+def read_uploaded_files(spark: SparkSession, path: str, account_id: str) -> DataFrame:
+    """Upload rows from a folder of benchmark files (``network/YYYY/MM/DD/<type>.json``).
+
+    Each file holds one document on one line. The object key is the file's
+    path from ``network/`` on, the upload time its modification time; the
+    rows have the layout :func:`runs_from_docs` and :func:`landed_lines` read.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(path)
+    file_path = F.url_decode(F.col("_metadata.file_path"))
+    return files.where(F.length(F.trim("value")) > 0).select(
+        F.lit(account_id).alias("account_id"),
+        F.regexp_extract(file_path, r"(network/\d{4}/\d{2}/\d{2}/[^/]+)$", 1).alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """Landed runs back from their JSON lines (type and region as the document has them)."""
     schema = T.StructType(

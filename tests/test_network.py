@@ -74,3 +74,18 @@ def test_reject_reasons(spark):
                      ("a", "k5", minutes(0), body([])), ("a", "k6", minutes(0), body([1e9]))])
     reasons = {r.object_key: r.reason for r in bench.reject_reasons(d).collect()}
     assert reasons == {"k1": "invalid_json", "k2": "error", "k3": "no_type", "k4": "no_type", "k5": "no_intervals"}
+
+
+def test_runs_from_a_folder_of_uploaded_files(spark, scratch_dir):
+    import os
+
+    for day, itype, bps in [("02", "m5.large", [1e9, 2e9]), ("03", "t2.micro", [5e8])]:
+        folder = f"{scratch_dir}/bucket/network/2026/11/{day}"
+        os.makedirs(folder)
+        with open(f"{folder}/{itype}.json", "w") as out:
+            out.write(body(bps, itype=itype) + "\n")
+    uploads = bench.read_uploaded_files(spark, f"{scratch_dir}/bucket", "000000000001")
+    runs = {r.object_key: r for r in bench.runs_from_docs(uploads).collect()}
+    assert set(runs) == {"network/2026/11/02/m5.large.json", "network/2026/11/03/t2.micro.json"}
+    assert runs["network/2026/11/02/m5.large.json"].interval_bps == [1e9, 2e9]
+    assert str(runs["network/2026/11/03/t2.micro.json"].run_date) == "2026-11-03"
