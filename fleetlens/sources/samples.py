@@ -4,15 +4,36 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from fleetlens.functions.timefn import lookback_bounds, utc_instant
 from fleetlens.schemas import FLEET_NAMESPACE, METRIC_NAMES, METRIC_UNITS
 
-SAMPLE_COLUMNS = ["instance_id", "namespace", "metric_name", "unit", "ts", "value", "received_at"]
+SAMPLE_SCHEMA = T.StructType(
+    [
+        T.StructField("instance_id", T.StringType()),
+        T.StructField("namespace", T.StringType()),
+        T.StructField("metric_name", T.StringType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+SAMPLE_COLUMNS = [f.name for f in SAMPLE_SCHEMA.fields]
 SAMPLE_KEY = ["instance_id", "metric_name", "ts"]
 
 
+def read_samples(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a long-format sample feed (Parquet or JSON lines) with the fixed schema."""
+    reader = spark.read.schema(SAMPLE_SCHEMA)
+    if fmt == "json":
+        return reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").json(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unsupported sample format {fmt!r}")
+
+
 def fleet_metric() -> Column:
     """Namespace ``AWS/EC2`` and one of the seven (metric, unit) pairs, case-sensitive."""
     pairs = reduce(

@@ -4,17 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-SAMPLE_SCHEMA = T.StructType(
-    [
-        T.StructField("instance_id", T.StringType()),
-        T.StructField("namespace", T.StringType()),
-        T.StructField("metric_name", T.StringType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
+from fleetlens.sources.samples import SAMPLE_SCHEMA
 
 DOC_SCHEMA = T.StructType(
     [
@@ -26,6 +16,9 @@ DOC_SCHEMA = T.StructType(
 )
 
 
+__all__ = ["SAMPLE_SCHEMA", "DOC_SCHEMA", "file_glob", "read_stream"]
+
+
 def file_glob(path: str) -> str:
     """A glob matching exactly ``path``, so a single table file can feed a stream.
 

@@ -74,3 +74,14 @@ def test_inner_alignment_keeps_periods_with_every_metric(spark):
     assert outer.count() == 5
     full = outer.where(F.col("cpuutilization").isNotNull() & F.col("networkin").isNotNull())
     assert sorted(full.collect()) == sorted(inner)
+
+
+def test_json_and_parquet_feeds_read_alike(spark, scratch_dir):
+    from fleetlens.sources.samples import read_samples
+
+    df = samples(spark, [sample("i-a", "CPUUtilization", minutes(5), 1.5, received=minutes(11.25)),
+                         sample("i-a", "NetworkIn", minutes(5), None)])
+    df.write.json(f"{scratch_dir}/json", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    df.write.parquet(f"{scratch_dir}/parquet")
+    assert sorted(read_samples(spark, f"{scratch_dir}/json", "json").collect()) == sorted(df.collect())
+    assert sorted(read_samples(spark, f"{scratch_dir}/parquet").collect()) == sorted(df.collect())
