@@ -31,6 +31,7 @@ def test_rerun_replaces_and_broken_json_is_set_aside(spark):
         ("a", "network/2026/11/02/m5.large.json", minutes(5), body([2e9, 3])),
         ("a", "network/2026/11/02/m5.large.json", minutes(5), body([2e9, 3])),
         ("a", "network/2026/11/02/t2.micro.json", minutes(0), body([1e9])),
+        # Made-up truncated upload, cut off mid-document.
         ("a", "network/2026/11/02/t2.micro.json", minutes(9), '{"start": {"timestamp"'),
         ("b", "network/2026/11/04/c5.large.json", minutes(0), body([4e9], itype="")),
     ])
@@ -52,6 +53,7 @@ def test_intervals_positions_and_complete_runs(spark):
 
 
 def test_landing_round_trip_and_rerun_partition(spark, scratch_dir):
+    # The third upload is made-up broken JSON.
     first = docs(spark, [("a", "network/2026/11/02/m5.large.json", minutes(0), body([1e9, None])),
                          ("a", "network/2026/11/03/m5.large.json", minutes(0), body([5e9])),
                          ("a", "network/2026/11/03/t2.micro.json", minutes(0), "{cut")])
@@ -69,6 +71,7 @@ def test_landing_round_trip_and_rerun_partition(spark, scratch_dir):
 
 
 def test_reject_reasons(spark):
+    # k1 is made-up text that is not JSON.
     d = docs(spark, [("a", "k1", minutes(0), "not json"), ("a", "k2", minutes(0), body([1e9], error="x")),
                      ("a", "k3", minutes(0), body([1e9], drop_type=True)), ("a", "k4", minutes(0), body([1e9], itype="")),
                      ("a", "k5", minutes(0), body([])), ("a", "k6", minutes(0), body([1e9]))])

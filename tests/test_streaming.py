@@ -99,7 +99,7 @@ def test_benchmark_ingest_matches_batch_landing(spark, scratch_dir):
     uploads = [("a", "network/2026/11/02/m5.large.json", minutes(0), body([1e9])),
                ("a", "network/2026/11/02/m5.large.json", minutes(5), body([2e9])),
                ("a", "network/2026/11/02/t2.micro.json", minutes(1), body([3e9])),
-               ("a", "network/2026/11/02/t2.micro.json", minutes(9), "{broken"),
+               ("a", "network/2026/11/02/t2.micro.json", minutes(9), "{broken"),  # made-up broken upload
                ("a", "network/2026/11/03/m5.large.json", minutes(2), body([4e9]))]
     src = f"{scratch_dir}/src"
     os.makedirs(src)
