@@ -113,3 +113,21 @@ def test_benchmark_ingest_matches_batch_landing(spark, scratch_dir):
     state = sorted(landed_state(spark, f"{scratch_dir}/landed").collect())
     assert state == sorted(bench.runs_from_docs(docs(spark, uploads)).collect())
     assert len(state) == 2
+
+
+def test_sample_behind_the_watermark_leaves_a_closed_period_unchanged(spark, scratch_dir):
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    os.makedirs(src)
+    first = [sample("i-a", "CPUUtilization", minutes(m), v, received=minutes(m + 5))
+             for m, v in [(0, 10.0), (10, 20.0), (400, 1.0), (700, 2.0)]]
+    write_files(spark, src, [first])
+    run_refresh(spark, f"{src}/*", out, ck)
+    before = {r.period_start: r.value for r in spark.read.parquet(out).collect()}
+    assert before[minutes(0).replace(tzinfo=None)] == 20.0
+    # A higher value for the closed first period, arriving (out of order) after it was appended.
+    late = [sample("i-a", "CPUUtilization", minutes(15), 95.0, received=minutes(40))]
+    write_files(spark, src, [late], start=1)
+    run_refresh(spark, f"{src}/*", out, ck)
+    after = spark.read.parquet(out).collect()
+    assert len(after) == len(before)
+    assert {r.period_start: r.value for r in after} == before
