@@ -59,6 +59,7 @@ def build_metrics(snapshots: DataFrame, samples: DataFrame, now=None, statistic:
 
 
 def metrics_plan(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The metrics table for the given collection parameters as a lazy plan (nothing written)."""
     use_utc(spark)
     return build_metrics(read_table(spark, root, INVENTORY), read_table(spark, root, SAMPLES), **params)
 
@@ -72,6 +73,7 @@ def collect_metrics(spark: SparkSession, root: str, out: str | None = None, **pa
 
 def lookback_samples_job(spark: SparkSession, root: str, now=None, start_hours: float = 120,
                          end_hours: float = 0) -> DataFrame:
+    """Valid samples of the look-back window, the latest-received value per instance, metric and time."""
     use_utc(spark)
     return lookback_samples(read_table(spark, root, SAMPLES), now, start_hours, end_hours)
 
@@ -85,6 +87,10 @@ def period_rollup_job(spark: SparkSession, root: str, period_minutes: int = 30,
 
 
 def aligned_metrics(spark: SparkSession, root: str, how: str = "inner", now=None) -> DataFrame:
+    """Wide rows per running instance and period.
+
+    Inner alignment keeps the periods that have every metric the instance reports.
+    """
     use_utc(spark)
     instant = utc_instant(now)
     datapoints = lookback_rollup(read_table(spark, root, SAMPLES), instant)
@@ -94,6 +100,7 @@ def aligned_metrics(spark: SparkSession, root: str, how: str = "inner", now=None
 
 
 def aligned_metrics_outer(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Wide rows per running instance and period with any metric present; missing metrics are null."""
     return aligned_metrics(spark, root, how="outer", now=now)
 
 

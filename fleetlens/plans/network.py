@@ -56,6 +56,7 @@ def benchmark_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intervals_of(runs: DataFrame) -> DataFrame:
+    """One row per interval of each run with its 1-based position and throughput."""
     exploded = runs.select(
         "account_id", "object_key", "region", "instancetype",
         F.posexplode("interval_bps").alias("pos", "bits_per_second"),
@@ -67,14 +68,17 @@ def intervals_of(runs: DataFrame) -> DataFrame:
 
 
 def network_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Intervals of the landed runs with their positions."""
     return intervals_of(landed_runs(spark, root))
 
 
 def complete_runs(runs: DataFrame, n: int = 60) -> DataFrame:
+    """Runs with exactly ``n`` intervals."""
     return runs.where(F.size("interval_bps") == F.lit(int(n)))
 
 
 def network_complete_runs(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
+    """Landed runs that completed exactly ``n`` (default 60) intervals."""
     return complete_runs(landed_runs(spark, root), n)
 
 
@@ -93,10 +97,12 @@ def throughput_report(runs: DataFrame) -> DataFrame:
 
 
 def network_report(spark: SparkSession, root: str) -> DataFrame:
+    """Throughput per region and client type over all landed runs, sorted."""
     return throughput_report(landed_runs(spark, root))
 
 
 def network_report_complete(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
+    """Throughput per region and client type over complete runs only, sorted."""
     return throughput_report(complete_runs(landed_runs(spark, root), n))
 
 

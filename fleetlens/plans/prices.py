@@ -66,10 +66,12 @@ def staged_prices_typed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def location_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Each price-list location with its region code (null when unknown)."""
     return location_regions_of(prices(spark, root))
 
 
 def on_demand_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct shared-tenancy on-demand Linux offers without preinstalled software, by type and region."""
     return on_demand_offers_of(prices(spark, root))
 
 
@@ -79,6 +81,7 @@ def offers_bound(spark: SparkSession, root: str) -> int:
 
 
 def duplicate_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Instance types and regions that carry more than one on-demand price."""
     return duplicate_offers_of(on_demand_offers(spark, root))
 
 

@@ -30,14 +30,17 @@ def _inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw sample row counted under the first reason it is usable or not."""
     return sample_reasons(_samples(spark, root))
 
 
 def sample_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The raw sample feed without exact repeats (revisions stay)."""
     return exact_dedup(_samples(spark, root))
 
 
 def late_samples(spark: SparkSession, root: str, lag_hours: float = 1.0) -> DataFrame:
+    """Distinct samples received more than ``lag_hours`` after the time they describe."""
     return late_rows(_samples(spark, root), lag_hours * 3600.0)
 
 
@@ -98,6 +101,7 @@ def inventory_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def instance_uptime(spark: SparkSession, root: str) -> DataFrame:
+    """Each instance's first and last sighting, captures, running captures and last state."""
     flat = flatten_inventory(_inventory(spark, root))
     return flat.groupBy("instance_id").agg(
         F.min("captured_at").alias("first_seen"),
@@ -114,6 +118,7 @@ def _cpu_lookback(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 def daily_peaks(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Peak CPU and sample count per instance and UTC day over the look-back window."""
     cpu = _cpu_lookback(spark, root, now)
     return cpu.groupBy("instance_id", F.to_date("ts").alias("day")).agg(
         F.max("value").alias("max_cpu"), F.count("*").alias("samples")
@@ -142,6 +147,7 @@ def hourly_fleet_cpu(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 def burstable_credit_exhaustion(spark: SparkSession, root: str, now=None, floor: float = 1.0) -> DataFrame:
+    """Instances whose period-minimum CPU credit balance fell below ``floor``."""
     credits = lookback_samples(
         _samples(spark, root).where(F.col("metric_name") == "CPUCreditBalance"), now
     )

@@ -18,18 +18,22 @@ from fleetlens.sources.tables import INVENTORY, read_table
 
 
 def usage_rates(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per metrics row: CPU, disk operations per second and network megabits per second."""
     return usage.usage_rates(metrics_plan(spark, root, **params))
 
 
 def peak_usage(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Peak CPU, disk operations and network rate per instance variant."""
     return usage.peak_usage(metrics_plan(spark, root, **params))
 
 
 def underused_instances(spark: SparkSession, root: str, threshold: float = 60.0, **params) -> DataFrame:
+    """Instances whose top CPU over all variants is strictly below ``threshold``."""
     return usage.underused_instances(peak_usage(spark, root, **params), threshold)
 
 
 def percentile_usage(spark: SparkSession, root: str, exact: bool = False, **params) -> DataFrame:
+    """95th-percentile CPU, disk operations and network rate per instance variant."""
     return usage.percentile_usage(metrics_plan(spark, root, **params), exact=exact)
 
 
@@ -52,6 +56,7 @@ def percentile_report_exact(spark: SparkSession, root: str, **params) -> DataFra
 
 
 def running_instances(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Instances running in their account and region's latest capture at or before ``now``."""
     use_utc(spark)
     return running_instances_of(read_table(spark, root, INVENTORY), now)
 

@@ -74,7 +74,8 @@ def typed_prices(records: DataFrame, names: list[str]) -> DataFrame:
     return records.select(*columns)
 
 
-def file_records(spark: SparkSession, path: str, header_first_field: str = HEADER_FIRST_FIELD) -> tuple[list[str], DataFrame]:
+def file_records(spark: SparkSession, path: str,
+                 header_first_field: str = HEADER_FIRST_FIELD) -> tuple[list[str], DataFrame]:
     """Header names and records of a price-list CSV file read as text.
 
     Lines carry no numbers in a distributed read, so the header is found by

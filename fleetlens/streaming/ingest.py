@@ -61,6 +61,7 @@ def split_batch(batch: DataFrame, batch_id: int, clean: str, quarantine: str) ->
 def run_samples_ingest(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
                        horizon: dt.timedelta = dt.timedelta(days=2)) -> None:
+    """Ingest everything available from ``source`` into the clean and quarantine tables, then stop."""
     stream = distinct_arrivals(read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger), horizon)
     query = (
         stream.writeStream.foreachBatch(lambda df, i: split_batch(df, i, clean, quarantine))
@@ -98,7 +99,8 @@ def latest_per_run(uploads: DataFrame) -> DataFrame:
     latest = uploads.groupBy(*bench.RUN_KEYS).agg(
         F.max(F.struct(*[c for c in UPLOAD_COLUMNS if c not in bench.RUN_KEYS])).alias("u")
     )
-    return latest.select(*bench.RUN_KEYS, *[F.col(f"u.{c}").alias(c) for c in UPLOAD_COLUMNS if c not in bench.RUN_KEYS])
+    fields = [c for c in UPLOAD_COLUMNS if c not in bench.RUN_KEYS]
+    return latest.select(*bench.RUN_KEYS, *[F.col(f"u.{c}").alias(c) for c in fields])
 
 
 def _landed_partitions(spark: SparkSession, landed: str, dates: list) -> DataFrame | None:
@@ -149,6 +151,7 @@ def landed_state(spark: SparkSession, landed: str) -> DataFrame:
 
 def run_benchmark_ingest(spark: SparkSession, source: str, landed: str, quarantine: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
+    """Upsert everything available from ``source`` into the landed runs, then stop."""
     shared_dir(spark)
     stream = read_stream(spark, source, DOC_SCHEMA, max_files_per_trigger)
     query = (
@@ -159,6 +162,7 @@ def run_benchmark_ingest(spark: SparkSession, source: str, landed: str, quaranti
 
 
 def benchmark_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the benchmark uploads table into landed runs; return the landed state."""
     use_utc(spark)
     base = out or run_dir(spark, "benchmark-ingest")
     run_benchmark_ingest(spark, file_glob(table_path(root, BENCH_DOCS)), f"{base}/landed",

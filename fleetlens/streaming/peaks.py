@@ -24,6 +24,7 @@ BUCKETS = 64
 
 
 def running_peaks(stream: DataFrame) -> DataFrame:
+    """Update-mode stream of each instance's peak CPU and latest sample time."""
     cpu = stream.where(fleet_metric() & usable_value() & (F.col("metric_name") == "CPUUtilization"))
     return cpu.groupBy("instance_id").agg(F.max("value").alias("max_cpu"), F.max("ts").alias("last_ts"))
 
@@ -46,13 +47,17 @@ def replace_peaks(spark: SparkSession, updates: DataFrame, current: str) -> None
         except AnalysisException:
             merged = updates
         merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(current)
+        (
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket").parquet(current)
+        )
     finally:
         updates.unpersist()
 
 
 def run_peak_usage(spark: SparkSession, source: str, current: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
+    """Maintain the current-peaks table from everything available in ``source``, then stop."""
     shared_dir(spark)
     stream = read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger)
     query = (
@@ -64,10 +69,12 @@ def run_peak_usage(spark: SparkSession, source: str, current: str, checkpoint: s
 
 
 def current_peaks(spark: SparkSession, current: str) -> DataFrame:
+    """The current-peaks table: one row per instance."""
     return spark.read.parquet(current).select(*PEAK_COLUMNS)
 
 
 def peak_usage_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the sample table through the running-peak job; return the current peaks."""
     use_utc(spark)
     base = out or run_dir(spark, "peak-stream")
     run_peak_usage(spark, file_glob(table_path(root, SAMPLES)), f"{base}/current", f"{base}/checkpoint")

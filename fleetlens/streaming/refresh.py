@@ -31,6 +31,7 @@ def _interval(delta: dt.timedelta) -> str:
 
 def counted_samples(stream: DataFrame, period_minutes: int = 30,
                     lateness: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    """Valid samples received no later than ``lateness`` after the end of their period."""
     valid = stream.where(fleet_metric() & usable_value())
     bound = period_end(F.col("ts"), period_minutes) + F.expr(f"INTERVAL {_interval(lateness)}")
     return valid.where(F.col("received_at") <= bound)
@@ -38,6 +39,7 @@ def counted_samples(stream: DataFrame, period_minutes: int = 30,
 
 def too_late_samples(stream: DataFrame, period_minutes: int = 30,
                      lateness: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    """Valid samples received later than ``lateness`` after the end of their period."""
     valid = stream.where(fleet_metric() & usable_value())
     bound = period_end(F.col("ts"), period_minutes) + F.expr(f"INTERVAL {_interval(lateness)}")
     return valid.where(F.col("received_at") > bound)
@@ -129,6 +131,7 @@ def refresh_metrics_stream(spark: SparkSession, root: str, out: str | None = Non
 
 
 def late_sample_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the sample table through the late-row side output; return the quarantined rows."""
     use_utc(spark)
     base = out or run_dir(spark, "late-samples")
     run_late_side_output(spark, file_glob(table_path(root, SAMPLES)), f"{base}/late", f"{base}/checkpoint")
