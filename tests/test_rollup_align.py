@@ -85,3 +85,44 @@ def test_json_and_parquet_feeds_read_alike(spark, scratch_dir):
     df.write.parquet(f"{scratch_dir}/parquet")
     assert sorted(read_samples(spark, f"{scratch_dir}/json", "json").collect()) == sorted(df.collect())
     assert sorted(read_samples(spark, f"{scratch_dir}/parquet").collect()) == sorted(df.collect())
+
+
+def test_rollup_matches_plain_python_on_random_feeds(spark):
+    import math
+    import random
+
+    rng = random.Random(3)
+    metrics = ["CPUUtilization", "NetworkIn", "cpuutilization"]
+    rows = []
+    for _ in range(600):
+        ts = minutes(rng.randint(-120, 24 * 60 + 30) / 2)
+        value = rng.choice([None, float("nan")] + [float(rng.randint(0, 50))] * 8)
+        unit = rng.choice(["Percent", "Bytes", None]) if rng.random() < 0.1 else None
+        row = sample(f"i-{rng.randint(0, 3)}", rng.choice(metrics), ts, value,
+                     received=ts + dt.timedelta(minutes=rng.randint(1, 300)), unit=unit)
+        rows.append(row)
+        if rng.random() < 0.1:
+            rows.append(row)  # an exact copy
+    df = samples(spark, rows)
+    lo, hi = NOW - dt.timedelta(hours=24), NOW
+    units = {"CPUUtilization": "Percent", "NetworkIn": "Bytes"}
+    latest = {}
+    for iid, ns, metric, unit, ts, value, received in rows:
+        if ns != "AWS/EC2" or units.get(metric) != unit or value is None or math.isnan(value):
+            continue
+        if not (lo <= ts < hi) or received > NOW:
+            continue
+        key = (iid, metric, ts)
+        if key not in latest or (received, value) > latest[key]:
+            latest[key] = (received, value)
+    for stat, fn in [("Maximum", max), ("Minimum", min), ("Sum", sum), ("SampleCount", len),
+                     ("Average", lambda v: sum(v) / len(v))]:
+        groups = {}
+        for (iid, metric, ts), (_, value) in latest.items():
+            start = ts - dt.timedelta(minutes=ts.minute % 30, seconds=ts.second, microseconds=ts.microsecond)
+            groups.setdefault((iid, metric, start.replace(tzinfo=None)), []).append(value)
+        expected = {k: float(fn(v)) for k, v in groups.items()}
+        got = {(r.instance_id, r.metric_name, r.period_start): r.value
+               for r in lookback_rollup(df, NOW, 24, 0, 30, stat).collect()}
+        assert set(got) == set(expected)
+        assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in got)
