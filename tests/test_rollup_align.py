@@ -126,3 +126,32 @@ def test_rollup_matches_plain_python_on_random_feeds(spark):
                for r in lookback_rollup(df, NOW, 24, 0, 30, stat).collect()}
         assert set(got) == set(expected)
         assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in got)
+
+
+def test_alignment_matches_plain_python_on_random_datapoints(spark):
+    import random
+
+    from fleetlens.schemas import METRIC_COLUMNS, METRIC_NAMES
+
+    rng = random.Random(5)
+    points = {}
+    for iid in ["i-a", "i-b", "i-c", "i-d"]:
+        names = rng.sample(METRIC_NAMES, rng.randint(1, 4))
+        for k in range(12):
+            for name in names:
+                if rng.random() < 0.8:
+                    points[(iid, name, minutes(30 * k).replace(tzinfo=None))] = float(rng.randint(0, 9))
+    dp = _datapoints(spark, [(i, n, t, v) for (i, n, t), v in points.items()])
+    present = {}
+    for (iid, name, t) in points:
+        present.setdefault(iid, set()).add(name)
+    rows = {}
+    for (iid, name, t), v in points.items():
+        rows.setdefault((iid, t), {})[name.lower()] = v
+    outer = {k: tuple(r.get(c) for c in METRIC_COLUMNS) for k, r in rows.items()}
+    inner = {k: v for k, v in outer.items()
+             if {n for n in METRIC_NAMES if rows[k].get(n.lower()) is not None} == present[k[0]]}
+    for how, expected in (("outer", outer), ("inner", inner)):
+        got = {(r.instanceid, r.timestamp): tuple(r[c] for c in METRIC_COLUMNS)
+               for r in align_metrics(dp, how).collect()}
+        assert got == expected
