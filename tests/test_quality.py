@@ -41,3 +41,52 @@ def test_late_rows(spark):
             sample("i-a", "CPUUtilization", minutes(5), 1.0, received=minutes(65))]
     out = late_rows(samples(spark, rows)).collect()
     assert len(out) == 1 and out[0].lateness_s == 3660.0
+
+
+def test_reasons_match_plain_python_on_a_random_feed(spark):
+    import math
+    import random
+
+    rng = random.Random(9)
+    units = {"CPUUtilization": "Percent", "NetworkIn": "Bytes"}
+    rows = []
+    for _ in range(500):
+        metric = rng.choice(["CPUUtilization", "NetworkIn", "cpuutilization"])
+        row = (f"i-{rng.randint(0, 2)}", rng.choice(["AWS/EC2"] * 9 + ["CWAgent"]), metric,
+               rng.choice([units.get(metric, "Count")] * 8 + [None, "Kilobytes"]),
+               minutes(rng.randint(0, 20) * 5), rng.choice([None, float("nan")] + [float(rng.randint(0, 3))] * 6),
+               minutes(rng.randint(0, 20) * 5 + rng.randint(1, 3)))
+        rows.extend([row] * rng.choice([1, 1, 1, 2, 3]))
+    df = samples(spark, rows)
+
+    def same_row(a, b):
+        return all(x == y or (isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y))
+                   for x, y in zip(a, b))
+
+    distinct = []
+    for r in rows:
+        if not any(same_row(r, d) for d in distinct):
+            distinct.append(r)
+    expected = {"repeated": len(rows) - len(distinct)}
+    candidates = []
+    for iid, ns, metric, unit, ts, value, received in distinct:
+        if ns != "AWS/EC2":
+            reason = "other_namespace"
+        elif metric not in units or units[metric] != unit:
+            reason = "unknown_metric"
+        elif value is None:
+            reason = "null_value"
+        elif math.isnan(value):
+            reason = "nan_value"
+        else:
+            candidates.append((iid, metric, ts, received))
+            continue
+        expected[reason] = expected.get(reason, 0) + 1
+    newest = {}
+    for iid, metric, ts, received in candidates:
+        newest[(iid, metric, ts)] = max(newest.get((iid, metric, ts), received), received)
+    for iid, metric, ts, received in candidates:
+        reason = "superseded" if received < newest[(iid, metric, ts)] else "valid"
+        expected[reason] = expected.get(reason, 0) + 1
+    expected = {k: v for k, v in expected.items() if v > 0}
+    assert {r.reason: r.rows for r in sample_reasons(df).collect()} == expected

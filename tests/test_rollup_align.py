@@ -108,7 +108,7 @@ def test_rollup_matches_plain_python_on_random_feeds(spark):
     units = {"CPUUtilization": "Percent", "NetworkIn": "Bytes"}
     latest = {}
     for iid, ns, metric, unit, ts, value, received in rows:
-        if ns != "AWS/EC2" or units.get(metric) != unit or value is None or math.isnan(value):
+        if ns != "AWS/EC2" or metric not in units or units[metric] != unit or value is None or math.isnan(value):
             continue
         if not (lo <= ts < hi) or received > NOW:
             continue
