@@ -53,6 +53,8 @@ def merge_arrays(df: DataFrame, build: Callable[[Iterator[pd.DataFrame]], list[n
     schema = "piece int, data array<binary>, kinds array<string>"
     tasks = df.coalesce(max(1, df.sparkSession.sparkContext.defaultParallelism))
     rows = sorted(tasks.mapInPandas(partial, schema).groupBy("piece").applyInPandas(fold, schema).collect())
+    if not rows:
+        return build(iter(()))
     return [np.concatenate([np.frombuffer(r["data"][i], r["kinds"][i]) for r in rows])
             for i in range(len(rows[0]["data"]))]
 
