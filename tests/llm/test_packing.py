@@ -46,7 +46,7 @@ def test_runs_need_no_more_sequences_than_best_fit_one_by_one(counts):
             gaps.append((fit or 32) - length)
     runs = packing.best_fit_runs(counts, 32)
     filled = defaultdict(int)
-    for r in runs.itertuples():
+    for r in runs.sort_values(["length", "rank"], ascending=[False, True]).itertuples():
         for i in range(r.n):
             assert filled[r.sequence + i] == r.offset
             filled[r.sequence + i] += r.length
