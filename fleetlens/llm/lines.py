@@ -86,7 +86,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     found = stage(texts.mapInPandas(suspects, "doc_id long, line binary"), "line_suspects")
     common = found.groupBy("line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
-    common = common.filter(F.col("docs") >= min_docs).select("line", "first")
+    common = stage(common.filter(F.col("docs") >= min_docs).select("line", "first"), "common_lines")
     spare = (F.col("doc_id") == F.col("first")) if keep_first else F.lit(False)
     marks = (found.join(common, "line").groupBy(F.col("doc_id").alias("__id"))
              .agg(F.collect_set(F.when(~spare, F.col("line"))).alias("__drop"),
