@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_documents, stage
+from fleetlens.llm.common import read_documents, small_batches, stage
 from fleetlens.llm.tokens import token_ids
 
 SEQUENCE_TOKENS = 2048
@@ -116,7 +116,9 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     A null doc_id is kept as it is; rows that repeat a doc_id are packed one by one.
     """
     cut = pieces(docs, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(stage(cut, "token_pieces"), capacity)
+    with small_batches(docs.sparkSession):
+        stored = stage(cut, "token_pieces")
+    return pack(stored, capacity)
 
 
 def packing_report(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_documents
+from fleetlens.llm.common import read_documents, small_batches, stage
 from fleetlens.llm.tokens import token_ids
 from fleetlens.session import run_dir
 
@@ -55,7 +55,8 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = END_ID, vocabula
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = coded.mapInArrow(as_lists, f"doc_id {kind}, before long, n_tokens long, ids array<int>")
-    rows.write.options(**FILE_OPTIONS).parquet(path)
+    with small_batches(spark):
+        rows.write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -81,4 +82,6 @@ def token_file_report(spark: SparkSession, root: str) -> DataFrame:
 
     path = run_dir(spark, "token_files")
     write_token_files(read_documents(spark, root), path)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    read = read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    with small_batches(spark):
+        return stage(read, "token_places")

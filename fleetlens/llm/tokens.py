@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: Words whose ids a worker remembers (about 200 bytes each); it starts afresh when there are more.
-REMEMBERED_WORDS = 1_000_000
+#: Words, and parts of words, whose ids a worker remembers (about 150 bytes each).
+REMEMBERED = 1_000_000
+
+#: Words in which lower-casing goes letter by letter and no letters combine.
+PLAIN = re.compile(r"[!-~\u00a1-\u024f]+")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -25,33 +31,56 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 @functools.lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from UTF-8 texts to their ids, for a vocabulary (JSON text) whose tokens never span white space.
+    """A function from UTF-8 texts to their ids, for a lower-case vocabulary with word ends (JSON text).
 
-    A text's ids are then those of its words in order, so each distinct word is encoded
-    once and remembered for the next texts and tasks of the worker.
+    No token spans white space, so a text's ids are those of its words in order, and a
+    word's ids are those of the parts into which the vocabulary's own pattern splits it.
+    Each part is encoded once, many in one call, and told apart by the tokens that end a
+    part. What a worker has learned serves its later tasks too.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
-
-    def learn(words: list[bytes]) -> None:
-        found = tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        starts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()
-        for word, (a, b) in zip(words, pairwise(starts)):
-            known[word] = ids[a:b].tobytes()
+    steps = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"]
+    split_word = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")).findall
+    ends_part = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_part[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    words: dict[bytes, bytes] = {}
+    parts: dict[str, bytes] = {}
+
+    def learn_parts(new: list[str]) -> None:
+        lines = [" ".join(new[i:i + 100]) for i in range(0, len(new), 100)]
+        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(line.ids, "<u4") for line in found])
+        ends = (np.flatnonzero(ends_part[ids]) + 1).tolist()
+        for part, (a, b) in zip(new, pairwise([0, *ends]), strict=True):
+            parts[part] = ids[a:b].tobytes()
+
+    def learn_words(new: list[bytes]) -> None:
+        split = {}
+        for word in new:
+            text = word.decode()
+            if PLAIN.fullmatch(text):
+                split[word] = split_word(text.lower())
+            else:
+                words[word] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        unknown = [p for p in set().union(*split.values()) if p not in parts]
+        if unknown:
+            learn_parts(unknown)
+        for word, its in split.items():
+            words[word] = b"".join([parts[p] for p in its])
 
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for i in range(0, len(new), 5000):
-            learn(new[i:i + 5000])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for known in (words, parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        new = [w for w in set().union(*split) if w not in words]
+        if new:
+            learn_words(new)
+        return [b"".join(map(words.__getitem__, its)) for its in split]
 
     return encode
 
