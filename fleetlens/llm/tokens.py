@@ -51,7 +51,7 @@ def text_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
     parts: dict[str, bytes] = {}
 
     def learn_parts(new: list[str]) -> None:
-        lines = [" ".join(new[i:i + 100]) for i in range(0, len(new), 100)]
+        lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
         found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.concatenate([np.array(line.ids, "<u4") for line in found])
         ends = (np.flatnonzero(ends_part[ids]) + 1).tolist()
@@ -59,16 +59,19 @@ def text_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
             parts[part] = ids[a:b].tobytes()
 
     def learn_words(new: list[bytes]) -> None:
-        split = {}
+        whole, split = {}, {}
         for word in new:
-            text = word.decode()
-            if PLAIN.fullmatch(text):
+            if word.isalpha():  # ASCII letters only
+                whole[word] = word.lower().decode()
+            elif PLAIN.fullmatch(text := word.decode()):
                 split[word] = split_word(text.lower())
             else:
                 words[word] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        unknown = [p for p in set().union(*split.values()) if p not in parts]
+        unknown = [p for p in set(whole.values()).union(*split.values()) if p not in parts]
         if unknown:
             learn_parts(unknown)
+        for word, part in whole.items():
+            words[word] = parts[part]
         for word, its in split.items():
             words[word] = b"".join([parts[p] for p in its])
 
