@@ -79,7 +79,7 @@ def reply_paths(posts: DataFrame, branches: int = 1) -> DataFrame:
     best = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "node")
     steps = leaves.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= branches).select(
         "tree", F.col("node").alias("leaf"), "rank", "path_score", "node", F.col("depth").alias("position"))
-    for i, jump in enumerate(jumps):
+    for i, jump in reversed(list(enumerate(jumps))):  # long steps first, while few posts are marked
         place = F.struct(F.col("node"), F.col("position"))
         higher = F.struct(F.col("up").alias("node"), (F.col("position") - (1 << i)).alias("position"))
         steps = steps.join(jump, ["tree", "node"], "left").select(
