@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def text_double(text: Column) -> Column:
-    """Text to double; ``'nan'``, null and text that is not a number give null."""
-    value = text.try_cast("double")
-    return F.nanvl(value, F.lit(None).cast("double"))
+    """Text to double; ``'nan'``, null and text that is not a plain decimal number (``'12d'``) give null."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def number_text(text: Column) -> Column:

@@ -57,10 +57,10 @@ def lookback_rollup(samples: DataFrame, now=None, start_hours: float = 120, end_
     minutes = check_period(period_minutes)
     window = valid_samples(samples).where(in_lookback(now, start_hours, end_hours))
     latest = window.groupBy("instance_id", "metric_name", "ts").agg(
-        F.max(F.struct("received_at", "value")).alias("r")
+        F.max_by("value", "received_at").alias("value")
     )
     return (
         latest.withColumn("period_start", period_start(F.col("ts"), minutes))
         .groupBy("instance_id", "metric_name", "period_start")
-        .agg(statistic_of(statistic, F.col("r.value")).cast("double").alias("value"))
+        .agg(statistic_of(statistic, F.col("value")).cast("double").alias("value"))
     )

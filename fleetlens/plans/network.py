@@ -26,8 +26,9 @@ def land_benchmarks(spark: SparkSession, root: str, out: str | None = None) -> D
     Returns the landed runs as read back from the written files.
     """
     path = out or run_dir(spark, "network")
-    runs, rejected = bench.landed_lines(_docs(spark, root))
-    bench.write_runs(runs, f"{path}/runs")
+    docs = _docs(spark, root)
+    runs, rejected = bench.landed_lines(docs)
+    bench.write_runs(runs, f"{path}/runs", docs.select(bench.run_date_of(F.col("object_key")).alias("run_date")))
     bench.write_quarantine(rejected, f"{path}/quarantine")
     return bench.read_runs(spark, f"{path}/runs")
 
@@ -44,9 +45,9 @@ def network_runs(spark: SparkSession, root: str) -> DataFrame:
         *bench.DOC_KEYS,
         F.col("doc.region").alias("region"),
         F.col("doc.instanceType").alias("instancetype"),
-        F.coalesce(F.size("doc.intervals"), F.lit(0)).cast("int").alias("intervals"),
+        F.coalesce(F.array_size("doc.intervals"), F.lit(0)).cast("int").alias("intervals"),
         bench.has_field(F.col("body"), "error").alias("has_error"),
-        F.timestamp_seconds(F.col("doc.start.timestamp.timesecs")).alias("start_time"),
+        F.timestamp_seconds(F.col("doc.start.timestamp.timesecs").try_cast("long")).alias("start_time"),
     )
 
 

@@ -68,6 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         configured = sc.getConf().get(CHECKPOINT_CONF, None)
         if not configured:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             configured = tempfile.mkdtemp(prefix="fleetlens-")
             log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, configured)
         sc.setCheckpointDir(configured)

@@ -7,8 +7,12 @@ not parse fills the corrupt-record column and is set aside.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from fleetlens.functions.text import text_double
+from fleetlens.session import shared_dir
+
 DOC_KEYS = ["account_id", "object_key", "uploaded_at"]
 RUN_KEYS = ["account_id", "object_key"]
 CORRUPT = "_corrupt_record"
@@ -18,10 +22,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BODY_SCHEMA = T.StructType(
     [
         T.StructField("start", T.StructType([
-            T.StructField("timestamp", T.StructType([T.StructField("timesecs", T.LongType())])),
+            T.StructField("timestamp", T.StructType([T.StructField("timesecs", T.StringType())])),
         ])),
         T.StructField("intervals", T.ArrayType(T.StructType([
-            T.StructField("sum", T.StructType([T.StructField("bits_per_second", T.DoubleType())])),
+            T.StructField("sum", T.StructType([T.StructField("bits_per_second", T.StringType())])),
         ]))),
         T.StructField("error", T.StringType()),
         T.StructField("instanceType", T.StringType()),
@@ -50,10 +54,19 @@ def parse_body(body: Column) -> Column:
 
 
 def with_parsed(docs: DataFrame) -> DataFrame:
-    parsed = docs.withColumn("doc", parse_body(F.col("body")))
-    return parsed.withColumn(
-        "valid_json", F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    )
+    """Add the parsed ``doc`` and whether the body is JSON at all; a field of an unexpected type is null."""
+    return docs.withColumn("doc", parse_body(F.col("body"))).withColumn("valid_json", is_json(F.col("body")))
+
+
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    Spark's JSON functions ignore what follows a value. Set into an array and into an
+    object, the text has to end where they do.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & member, F.lit(False))
 
 
 def has_field(body: Column, name: str) -> Column:
@@ -72,19 +85,19 @@ def reject_reasons(docs: DataFrame) -> DataFrame:
         F.when(~F.col("valid_json"), F.lit("invalid_json"))
         .when(has_field(F.col("body"), "error"), F.lit("error"))
         .when(doc_type.isNull() | (doc_type == ""), F.lit("no_type"))
-        .when(F.coalesce(F.size("doc.intervals"), F.lit(0)) == 0, F.lit("no_intervals"))
+        .when(F.coalesce(F.array_size("doc.intervals"), F.lit(0)) == 0, F.lit("no_intervals"))
     )
     return parsed.select(*DOC_KEYS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def run_date_of(object_key: Column) -> Column:
     """Date of ``network/YYYY/MM/DD/<type>.json``."""
-    return F.to_date(F.regexp_extract(object_key, r"^network/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
+    return F.try_to_date(F.regexp_extract(object_key, r"^network/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
 
 
 def interval_bps(intervals: Column) -> Column:
     """Per-interval ``sum.bits_per_second`` in order; no intervals give ``[]``."""
-    values = F.transform(intervals, lambda i: i["sum"]["bits_per_second"])
+    values = F.transform(intervals, lambda i: text_double(i["sum"]["bits_per_second"]))
     return F.coalesce(values, F.array().cast("array<double>"))
 
 
@@ -142,8 +155,25 @@ def landed_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return runs, rejected
 
 
-def write_runs(lines: DataFrame, path: str) -> None:
-    """One-line JSON per run, by date, region and client type; a rerun replaces its partition."""
+def write_runs(lines: DataFrame, path: str, dates: DataFrame | None = None) -> None:
+    """One-line JSON per run, by date, region and client type.
+
+    All that was landed before for the run dates in ``dates`` (run_date; by default those
+    of the runs) is replaced: a partition without a run any more is overwritten with a blank line, which readers skip.
+    """
+    shared_dir(lines.sparkSession)
+    keys = ["run_date", "run_region", "client_type"]
+    try:
+        landed = lines.sparkSession.read.schema(
+            "value string, run_date date, run_region string, client_type string").text(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        old, new, day = landed.select(*keys).distinct(), lines.select(*keys).distinct(), (dates or lines.select("run_date")).distinct()
+        same = [old[k].eqNullSafe(new[k]) for k in keys]
+        stale = old.join(day, old["run_date"].eqNullSafe(day["run_date"]), "left_semi").join(new, same, "left_anti")
+        lines = lines.unionByName(stale.withColumn("value", F.lit("")).checkpoint())
     (
         lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -34,10 +34,10 @@ def import_archive(archive: DataFrame) -> DataFrame:
     path = F.col("source_file")
     parts = {
         "statistic": F.regexp_extract(path, ARCHIVE_PATH, 1),
-        "run_date": F.to_date(F.regexp_extract(path, ARCHIVE_PATH, 2), "yyyy/MM/dd"),
+        "run_date": F.try_to_date(F.regexp_extract(path, ARCHIVE_PATH, 2), "yyyy/MM/dd"),
         "region": F.regexp_extract(path, ARCHIVE_PATH, 3),
-        "start_date": F.to_date(F.regexp_extract(path, ARCHIVE_PATH, 4), "yyyy-MM-dd"),
-        "end_date": F.to_date(F.regexp_extract(path, ARCHIVE_PATH, 5), "yyyy-MM-dd"),
+        "start_date": F.try_to_date(F.regexp_extract(path, ARCHIVE_PATH, 4), "yyyy-MM-dd"),
+        "end_date": F.try_to_date(F.regexp_extract(path, ARCHIVE_PATH, 5), "yyyy-MM-dd"),
     }
     columns = {}
     for name in METRICS_ROW_COLUMNS:

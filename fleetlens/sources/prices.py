@@ -80,7 +80,7 @@ def file_records(spark: SparkSession, path: str,
 
     Lines carry no numbers in a distributed read, so the header is found by
     its first field and the preamble by its shape: preamble records have two
-    fields, records as many as the header. Records must not span lines.
+    fields, records more, though trailing ones may be missing. Records must not span lines.
     """
     text = spark.read.text(path)
     first = text.where(F.col("value").startswith(f'"{header_first_field}"')).select("value").take(1)
@@ -92,7 +92,7 @@ def file_records(spark: SparkSession, path: str,
     parsed = text.where(F.col("value") != F.lit(header_line)).select(
         F.from_csv(F.col("value"), ddl, CSV_OPTIONS).alias("r")
     )
-    records = parsed.where(F.col(f"r.c{len(names) - 1}").isNotNull())
+    records = parsed.where(F.col("r.c2").isNotNull())
     return names, records.select(*[F.col(f"r.c{i}").alias(n) for i, n in enumerate(names)])
 
 

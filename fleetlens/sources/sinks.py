@@ -69,6 +69,7 @@ def write_quoted_csv(df: DataFrame, path: str, partition_by: list[str] | None =
     lines = df.select(quoted_line(columns).alias(header), *partition_by)
     writer = (
         lines.write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .option("header", True)
         .option("sep", _RAW_SEP)
         .option("quote", _RAW_QUOTE)
@@ -81,13 +82,16 @@ def write_quoted_csv(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.csv(path)
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a quoted CSV back: ``""`` is an empty string, an empty field is null."""
+def read_quoted_csv(spark: SparkSession, path: str, schema=None, multi_line: bool = False) -> DataFrame:
+    """Read a quoted CSV back: ``""`` is an empty string, an empty field is null.
+
+    With ``multi_line`` fields may hold line breaks; each file is then read by one task.
+    """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("nullValue", "\u0000")
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -8,15 +8,12 @@ rows again, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.session import run_dir, shared_dir, use_utc
 from fleetlens.sources import benchmarks as bench
 from fleetlens.sources.samples import SAMPLE_COLUMNS
-from fleetlens.sources.tables import BENCH_DOCS, SAMPLES, table_path
+from fleetlens.sources.tables import BENCH_DOCS, SAMPLES, read_if_exists, table_path
 from fleetlens.streaming.sources import DOC_SCHEMA, SAMPLE_SCHEMA, file_glob, read_stream
 
 # Rows equal on these columns are copies of one sample (the feed repeats rows whole).
@@ -36,35 +33,49 @@ def unusable() -> F.Column:
     return F.col("value").isNull() | F.isnan("value") | F.col("unit").isNull()
 
 
-def distinct_arrivals(stream: DataFrame, horizon: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+def write_new_rows(batch: DataFrame, table: str, batch_id: int, key: list[str]) -> None:
+    """Add the rows of one micro-batch that ``table`` does not hold yet, each once.
 
-    Copies share their receive time, which is part of the key; with a
-    watermark on it, the state keeps keys for ``horizon`` of receive time and
-    a copy arriving after that is behind the watermark and dropped, so it is
-    still never emitted twice. The feed arrives roughly in receive order, far
-    inside the horizon.
+    Copies of a row share its receive time, so only the receive dates of the batch are
+    looked up, however old they are. The batch's own earlier output is left out of the
+    comparison and overwritten, so a replay gives the same rows.
     """
-    seconds = int(horizon.total_seconds())
-    return stream.withWatermark("received_at", f"{seconds} seconds").dropDuplicates(ROW_KEY)
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(key).withColumn("received_date", F.to_date("received_at")).persist()
+    try:
+        dates = [r["received_date"] for r in fresh.select("received_date").distinct().collect()]
+        if not dates:
+            return
+        rows = fresh
+        schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in fresh.schema)}, batch_id long"
+        known = read_if_exists(spark, table, schema)
+        if known is not None:
+            earlier = known.where(F.col("received_date").isin(dates) & (F.col("batch_id") != int(batch_id)))
+            rows = fresh.join(earlier.select(*key), key, "left_anti").checkpoint()
+        (
+            rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("received_date", "batch_id").parquet(table)
+        )
+    finally:
+        fresh.unpersist()
 
 
 def split_batch(batch: DataFrame, batch_id: int, clean: str, quarantine: str) -> None:
-    batch = batch.persist()
-    try:
-        write_batch_partition(batch.where(unusable()), quarantine, batch_id)
-        write_batch_partition(batch.where(~unusable()), clean, batch_id)
-    finally:
-        batch.unpersist()
+    write_new_rows(batch.where(unusable()), quarantine, batch_id, ROW_KEY)
+    write_new_rows(batch.where(~unusable()), clean, batch_id, ROW_KEY)
 
 
 def run_samples_ingest(spark: SparkSession, source: str, clean: str, quarantine: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None,
-                       horizon: dt.timedelta = dt.timedelta(days=2)) -> None:
-    """Ingest everything available from ``source`` into the clean and quarantine tables, then stop."""
-    stream = distinct_arrivals(read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger), horizon)
+                       max_files_per_trigger: int | None = None) -> None:
+    """Ingest everything available from ``source`` into the clean and quarantine tables, then stop.
+
+    Every distinct row is kept once, however late it or its copies arrive.
+    """
+    shared_dir(spark)
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: split_batch(df, i, clean, quarantine))
+        read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, i: split_batch(df, i, clean, quarantine))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
@@ -104,9 +115,8 @@ def latest_per_run(uploads: DataFrame) -> DataFrame:
 
 
 def _landed_partitions(spark: SparkSession, landed: str, dates: list) -> DataFrame | None:
-    try:
-        current = spark.read.parquet(landed)
-    except AnalysisException:
+    current = read_if_exists(spark, landed)
+    if current is None:
         return None
     wanted = F.col("run_date").isin([d for d in dates if d is not None])
     if None in dates:

@@ -11,12 +11,11 @@ always holds one row per instance, and a replayed batch writes the same rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.session import run_dir, shared_dir, use_utc
 from fleetlens.sources.samples import fleet_metric, usable_value
-from fleetlens.sources.tables import SAMPLES, table_path
+from fleetlens.sources.tables import SAMPLES, read_if_exists, table_path
 from fleetlens.streaming.sources import SAMPLE_SCHEMA, file_glob, read_stream
 
 PEAK_COLUMNS = ["instance_id", "max_cpu", "last_ts"]
@@ -40,12 +39,11 @@ def replace_peaks(spark: SparkSession, updates: DataFrame, current: str) -> None
         buckets = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         if not buckets:
             return
-        try:
-            existing = spark.read.parquet(current).where(F.col("bucket").isin(buckets))
-            kept = existing.join(updates.select("instance_id"), "instance_id", "left_anti")
+        merged, existing = updates, read_if_exists(spark, current)
+        if existing is not None:
+            kept = existing.where(F.col("bucket").isin(buckets)).join(
+                updates.select("instance_id"), "instance_id", "left_anti")
             merged = updates.unionByName(kept.select(*PEAK_COLUMNS, "bucket"))
-        except AnalysisException:
-            merged = updates
         merged = merged.checkpoint()
         (
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

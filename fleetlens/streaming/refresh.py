@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.timefn import period_end
 from fleetlens.operators.rollup import check_period, statistic_of
-from fleetlens.session import run_dir, use_utc
+from fleetlens.session import run_dir, shared_dir, use_utc
 from fleetlens.sources.samples import fleet_metric, usable_value
 from fleetlens.sources.tables import SAMPLES, table_path
+from fleetlens.streaming.ingest import write_new_rows
 from fleetlens.streaming.sources import SAMPLE_SCHEMA, file_glob, read_stream
 
 LATE_KEY = ["instance_id", "metric_name", "ts", "received_at"]
@@ -52,10 +53,10 @@ def closed_periods(stream: DataFrame, period_minutes: int = 30, statistic: str =
     minutes = check_period(period_minutes)
     counted = counted_samples(stream, minutes, lateness).withWatermark("ts", _interval(close_after))
     latest = counted.groupBy("instance_id", "metric_name", "ts").agg(
-        F.max(F.struct("received_at", "value")).alias("r")
+        F.max_by("value", "received_at").alias("value")
     )
     periods = latest.groupBy("instance_id", "metric_name", F.window("ts", f"{minutes} minutes")).agg(
-        statistic_of(statistic, F.col("r.value")).cast("double").alias("value")
+        statistic_of(statistic, F.col("value")).cast("double").alias("value")
     )
     return periods.select("instance_id", "metric_name", F.col("window.start").alias("period_start"), "value")
 
@@ -72,10 +73,10 @@ def closed_periods_batch(samples: DataFrame, period_minutes: int = 30, statistic
     minutes = check_period(period_minutes)
     counted = counted_samples(samples, minutes, lateness)
     latest = counted.groupBy("instance_id", "metric_name", "ts").agg(
-        F.max(F.struct("received_at", "value")).alias("r")
+        F.max_by("value", "received_at").alias("value")
     )
     periods = latest.groupBy("instance_id", "metric_name", F.window("ts", f"{minutes} minutes")).agg(
-        statistic_of(statistic, F.col("r.value")).cast("double").alias("value")
+        statistic_of(statistic, F.col("value")).cast("double").alias("value")
     )
     newest = counted.agg(F.max("ts")).first()[0]
     if newest is None:
@@ -100,22 +101,16 @@ def run_refresh(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def run_late_side_output(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, period_minutes: int = 30,
-                         lateness: dt.timedelta = dt.timedelta(hours=2),
-                         dedup_horizon: dt.timedelta = dt.timedelta(hours=6)) -> None:
-    """Quarantine valid samples received too late to count, each distinct row once.
-
-    Copies share their receive time, so de-duplication keyed on it needs state
-    only for ``dedup_horizon`` of receive time behind the newest row seen.
-    """
+                         lateness: dt.timedelta = dt.timedelta(hours=2)) -> None:
+    """Quarantine valid samples received too late to count, each distinct row once, in any order of arrival."""
+    shared_dir(spark)
     stream = read_stream(spark, source, SAMPLE_SCHEMA, max_files_per_trigger)
     late = too_late_samples(stream, period_minutes, lateness).select(
         "instance_id", "metric_name", "ts", "value", "received_at"
     )
-    distinct = late.withWatermark("received_at", _interval(dedup_horizon)).dropDuplicates(LATE_KEY)
     query = (
-        distinct.writeStream.format("parquet")
-        .option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
+        late.writeStream.foreachBatch(lambda df, i: write_new_rows(df, out, i, LATE_KEY))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 

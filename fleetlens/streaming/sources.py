@@ -31,8 +31,11 @@ def file_glob(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """A file stream whose micro-batches are bounded, by a number of files if given, else by bytes."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source)
