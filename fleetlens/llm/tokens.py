@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "word_bpe_49k.json"
 
 #: Words, and parts of words, whose ids a worker remembers (about 150 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: Words in which lower-casing goes letter by letter and no letters combine.
 PLAIN = re.compile(r"[!-~\u00a1-\u024f]+")

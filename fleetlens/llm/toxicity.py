@@ -22,6 +22,9 @@ BUCKETS = 1 << 18
 #: Weight, in documents, of the prior that each stem takes from the next shorter one.
 PRIOR_DOCS = 30.0
 
+#: Words whose score a worker remembers.
+REMEMBERED_WORDS = 300_000
+
 #: Taken off each word's log-odds, so that a run of ordinary words loses score.
 DRIFT = 1.0
 
@@ -68,7 +71,7 @@ def word_scorer(clean: np.ndarray, toxic: np.ndarray, share: float,
     base = np.log(share / (1 - share))
 
     def score(words: list[str]) -> np.ndarray:
-        if len(known) > 1_000_000:
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = list({w for w in words if w not in known})
         if new:
