@@ -68,9 +68,10 @@ def reply_paths(posts: DataFrame, branches: int = 1) -> DataFrame:
         jumps.append(reach.filter("up IS NOT NULL").select("tree", "node", "up"))
         above = reach.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("further"))
-        reach = stage(reach.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "reply_steps")
+        moved = reach.filter("up IS NOT NULL").join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("further")).alias("depth"))
+        reach = stage(moved.unionByName(reach.filter("up IS NULL")), "reply_steps")
         open_posts = reach.filter("up IS NOT NULL").count()
 
     parents = posts.select("tree", F.col("parent").alias("node")).dropna().distinct()
