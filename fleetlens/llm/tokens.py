@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: Words, and parts of words, whose ids a worker remembers (about 150 bytes each).
+#: Words, and parts of words, whose ids a task remembers (about 150 bytes each).
 REMEMBERED = 500_000
 
 #: Words in which lower-casing goes letter by letter and no letters combine.
@@ -29,14 +28,13 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-@functools.lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their ids, for a lower-case vocabulary with word ends (JSON text).
 
     No token spans white space, so a text's ids are those of its words in order, and a
     word's ids are those of the parts into which the vocabulary's own pattern splits it.
     Each part is encoded once, many in one call, and told apart by the tokens that end a
-    part. What a worker has learned serves its later tasks too.
+    part. What has been learned goes with the function: a worker that waits holds none of it.
     """
     from tokenizers import Tokenizer
 
