@@ -27,7 +27,8 @@ def pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = END_I
     ``capacity`` are cut.
     """
     cut = docs.select("doc_id", token_ids(docs.sparkSession, "text", end_id, vocabulary, capacity).alias("cut"))
-    return cut.select("doc_id", F.posexplode("cut").alias("piece", "ids")).select(
+    # No document is without pieces. The outer form spares Spark's check for that, which would encode all texts again.
+    return cut.select("doc_id", F.posexplode_outer("cut").alias("piece", "ids")).select(
         "doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
         (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
 
