@@ -4,13 +4,14 @@ Examples::
 
     python -m fleetlens collect --root /data/fleet --out /data/metrics \\
         --statistic Maximum --period 30 --start 120 --end 0
-    python -m fleetlens report peak --root /data/fleet --out /data/reports/peak
+    python -m fleetlens report peak --root /data/fleet --metrics /data/metrics --out /data/reports/peak
     python -m fleetlens prices --root /data/fleet --out /data/prices
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.plans import archive, collect, limits, network, prices, reports
 from fleetlens.session import build_session
 
-REPORTS = {
+USAGE_REPORTS = {
     "peak": reports.peak_report,
     "p95": reports.percentile_report,
     "p95-exact": reports.percentile_report_exact,
+}
+REPORTS = USAGE_REPORTS | {
     "network": network.network_report,
     "peak-archive": archive.peak_report_legacy,
     "p95-archive": archive.percentile_report_legacy,
@@ -44,18 +47,22 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--period", type=int, default=30, choices=[1, 5, 10, 30, 60], help="minutes")
     c.add_argument("--start", type=float, default=120, help="hours before now")
     c.add_argument("--end", type=float, default=0, help="hours before now")
-    c.add_argument("--now", help="run instant, ISO 8601 (default 2026-11-09T00:00:00Z)")
+    c.add_argument("--now", help="run instant, ISO 8601 (default: the clock)")
     job("prices", "load the price list into the prices table")
     job("limits", "publish the latest service-limit snapshot")
     job("benchmarks", "land network benchmark documents")
     r = job("report", "run a report and write it as Parquet")
     r.add_argument("name", choices=sorted(REPORTS))
+    source = r.add_mutually_exclusive_group()
+    source.add_argument("--metrics", help="stored metrics folder that a usage report reads (default: build from raw data)")
+    source.add_argument("--now", help="instant up to which a usage report looks back, ISO 8601 (default: the clock)")
     return top
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    clock = dt.datetime.now(dt.timezone.utc)
     if args.command == "collect":
-        return collect.collect_metrics(spark, args.root, out=args.out, now=args.now, statistic=args.statistic,
+        return collect.collect_metrics(spark, args.root, out=args.out, now=args.now or clock, statistic=args.statistic,
                                        period_minutes=args.period, start_hours=args.start, end_hours=args.end)
     if args.command == "prices":
         return prices.load_prices(spark, args.root, out=args.out)
@@ -63,7 +70,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return limits.load_limits(spark, args.root, out=args.out)
     if args.command == "benchmarks":
         return network.land_benchmarks(spark, args.root, out=args.out)
-    result = REPORTS[args.name](spark, args.root)
+    source = {}
+    if args.name in USAGE_REPORTS:
+        source = {"metrics": args.metrics} if args.metrics else {"now": args.now or clock}
+    elif args.metrics or args.now:
+        raise SystemExit(f"--metrics and --now apply to the reports {', '.join(USAGE_REPORTS)} only")
+    result = REPORTS[args.name](spark, args.root, **source)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     return result

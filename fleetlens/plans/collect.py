@@ -71,6 +71,19 @@ def collect_metrics(spark: SparkSession, root: str, out: str | None = None, **pa
     return read_metrics(spark, path)
 
 
+def metrics_table(spark: SparkSession, root: str, metrics: str | None = None, **params) -> DataFrame:
+    """The stored metrics table in folder ``metrics`` or, without one, a table built from the raw feed.
+
+    Collection parameters only apply to a table that is built.
+    """
+    if metrics is None:
+        return metrics_plan(spark, root, **params)
+    if params:
+        raise TypeError(f"a stored metrics table takes no collection parameters: {sorted(params)}")
+    use_utc(spark)
+    return read_metrics(spark, metrics)
+
+
 def lookback_samples_job(spark: SparkSession, root: str, now=None, start_hours: float = 120,
                          end_hours: float = 0) -> DataFrame:
     """Valid samples of the look-back window, the latest-received value per instance, metric and time."""

@@ -1,4 +1,9 @@
-"""The cost reports and their building blocks over the metrics table."""
+"""The cost reports and their building blocks over the metrics table.
+
+Each job over metrics reads the stored table in the folder ``metrics`` if that
+is given. Otherwise it builds the table from the raw feed with the collection
+parameters.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,7 @@ from fleetlens.functions.regions import zone_region
 from fleetlens.functions.tags import first_tag_value
 from fleetlens.operators import usage
 from fleetlens.operators.joins import bounded_broadcast
-from fleetlens.plans.collect import metrics_plan
+from fleetlens.plans.collect import metrics_table
 from fleetlens.plans.prices import offers_bound, on_demand_offers
 from fleetlens.plans import sqlparts as sq
 from fleetlens.session import use_utc
@@ -19,12 +24,12 @@ from fleetlens.sources.tables import INVENTORY, read_table
 
 def usage_rates(spark: SparkSession, root: str, **params) -> DataFrame:
     """Per metrics row: CPU, disk operations per second and network megabits per second."""
-    return usage.usage_rates(metrics_plan(spark, root, **params))
+    return usage.usage_rates(metrics_table(spark, root, **params))
 
 
 def peak_usage(spark: SparkSession, root: str, **params) -> DataFrame:
     """Peak CPU, disk operations and network rate per instance variant."""
-    return usage.peak_usage(metrics_plan(spark, root, **params))
+    return usage.peak_usage(metrics_table(spark, root, **params))
 
 
 def underused_instances(spark: SparkSession, root: str, threshold: float = 60.0, **params) -> DataFrame:
@@ -34,24 +39,24 @@ def underused_instances(spark: SparkSession, root: str, threshold: float = 60.0,
 
 def percentile_usage(spark: SparkSession, root: str, exact: bool = False, **params) -> DataFrame:
     """95th-percentile CPU, disk operations and network rate per instance variant."""
-    return usage.percentile_usage(metrics_plan(spark, root, **params), exact=exact)
+    return usage.percentile_usage(metrics_table(spark, root, **params), exact=exact)
 
 
 def peak_report(spark: SparkSession, root: str, threshold: float = 60.0, **params) -> DataFrame:
     """Under-used instances (peak CPU below the threshold) with their on-demand offers."""
-    return usage.peak_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root), threshold,
+    return usage.peak_report(metrics_table(spark, root, **params), on_demand_offers(spark, root), threshold,
                              offers_bound(spark, root))
 
 
 def percentile_report(spark: SparkSession, root: str, **params) -> DataFrame:
     """95th-percentile usage per instance variant (approximate) with offers."""
-    return usage.percentile_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root),
+    return usage.percentile_report(metrics_table(spark, root, **params), on_demand_offers(spark, root),
                                    offers_bound=offers_bound(spark, root))
 
 
 def percentile_report_exact(spark: SparkSession, root: str, **params) -> DataFrame:
     """As :func:`percentile_report` with nearest-rank exact percentiles."""
-    return usage.percentile_report(metrics_plan(spark, root, **params), on_demand_offers(spark, root),
+    return usage.percentile_report(metrics_table(spark, root, **params), on_demand_offers(spark, root),
                                    exact=True, offers_bound=offers_bound(spark, root))
 
 
@@ -84,7 +89,7 @@ def fleet_cost_by_type(spark: SparkSession, root: str, now=None) -> DataFrame:
 def unpriced_instances(spark: SparkSession, root: str, **params) -> DataFrame:
     """Collected instance variants that no offer matches, so the reports drop them."""
     variants = (
-        metrics_plan(spark, root, **params).select("instanceid", "instancetype", "az").distinct()
+        metrics_table(spark, root, **params).select("instanceid", "instancetype", "az").distinct()
         .withColumn("region", zone_region(F.col("az")))
     )
     keys = on_demand_offers(spark, root).select(

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.plans import collect, limits, network, prices, reports
+from fleetlens.session import run_dir
 
 VIEW_NAMES = ["metrics", "prices", "network", "limits", "peak_report", "percentile_report", "network_report"]
 
@@ -16,15 +17,17 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
     ``metrics``, ``prices``, ``network`` and ``limits`` are published first
     and the views read the written data; the reports are views over their
-    plans. Returns one row per view name with the number of rows it returns.
+    plans, and the two usage reports read the published metrics. Returns one
+    row per view name with the number of rows it returns.
     """
+    stored = run_dir(spark, "metrics")
     views = {
-        "metrics": collect.collect_metrics(spark, root),
+        "metrics": collect.collect_metrics(spark, root, out=stored),
         "prices": prices.load_prices(spark, root),
         "network": network.land_benchmarks(spark, root),
         "limits": limits.load_limits(spark, root),
-        "peak_report": reports.peak_report(spark, root),
-        "percentile_report": reports.percentile_report(spark, root),
+        "peak_report": reports.peak_report(spark, root, metrics=stored),
+        "percentile_report": reports.percentile_report(spark, root, metrics=stored),
         "network_report": network.network_report(spark, root),
     }
     for name, df in views.items():
