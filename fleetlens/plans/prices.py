@@ -29,12 +29,11 @@ def load_prices(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def stage_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Re-delimit the price list with '|', read it back by header, pair records with lines.
+    """Re-delimit the price list with '|' and return every record with its line number.
 
-    Each read-back record is matched to the original line(s) with identical
-    fields (a hash join on the record's JSON rendering), so the result shows
-    which lines survived the round trip unchanged; repeated lines pair by
-    content, as their text is identical.
+    The staging file is read back by header and has to hold the same records, each as often
+    as the price list; otherwise this raises an error. Missing fields count as empty ones,
+    since the file writes both alike.
     """
     path = out or run_dir(spark, "staged-prices")
     lines = read_table(spark, root, PRICE_LINES)
@@ -45,19 +44,13 @@ def stage_prices(spark: SparkSession, root: str, out: str | None = None) -> Data
     if typed.columns != names:
         raise ValueError(f"staged header {typed.columns} differs from the price list header {names}")
     read_back = read_staging(spark, path, infer_types=False)
-    # Bare empty fields read back as null; staged records hold no nulls.
-    fields = [F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in names]
-    staged = read_back.select(F.to_json(F.array(*fields)).alias("record")).groupBy("record").count()
-    original = records.select(
-        "line_no",
-        F.to_json(F.array(*[F.col(f"`{n}`") for n in names])).alias("record"),
-        *[F.col(f"`{n}`").alias(normalize_name(n)) for n in names],
-    )
-    matched = original.join(staged, "record", "left_semi")
-    return matched.select(
-        "line_no", "sku", "location", "instance_type", "pricedescription",
-        F.col("priceperunit").alias("priceperunit"),
-    )
+    fields = F.to_json(F.array(*[F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in names])).alias("record")
+    copies = records.select(fields, F.lit(1).alias("n")).unionByName(read_back.select(fields, F.lit(-1).alias("n")))
+    changed = copies.groupBy("record").agg(F.sum("n").alias("n")).where("n != 0").take(1)
+    if changed:
+        raise ValueError(f"price list and staged copy differ in the record {changed[0]['record']}")
+    return records.select("line_no", *[F.col(f"`{n}`").alias(normalize_name(n)) for n in names]).select(
+        "line_no", "sku", "location", "instance_type", "pricedescription", "priceperunit")
 
 
 def staged_prices_typed(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import csv
 import io
 
+import pytest
+
 from fleetlens.sources.prices import (
     header_names, normalize_name, parse_records, prices_table, read_staging, write_staging,
 )
@@ -85,3 +87,19 @@ def test_reading_the_csv_file_matches_the_line_table(spark, scratch_dir):
             out.write(row.line + "\n")
     from_file = prices_from_file(spark, f"{scratch_dir}/prices.csv")
     assert sorted(from_file.collect()) == sorted(prices_table(lines).collect())
+
+
+def test_staging_returns_short_records_and_rejects_changed_ones(spark, scratch_dir, monkeypatch):
+    from fleetlens.plans import prices
+
+    # Made-up records: some lack their last fields, one is all empty, some hold every kind of mark.
+    short = [["D4", "OnDemand", "no location", "1.5"], ["E5"], [""] * len(HEADER), ['"', "\\", '\\"', "|", " ", "'", '"|"', "a\\", "#"]]
+    lines = price_lines(spark, RECORDS + short)
+    lines.write.parquet(f"{scratch_dir}/price_lines.parquet")
+    staged = prices.stage_prices(spark, scratch_dir, out=f"{scratch_dir}/staged").orderBy("line_no").collect()
+    assert [r["sku"] for r in staged] == [r[0] for r in RECORDS + short]
+    assert [r["line_no"] for r in staged] == list(range(7, 15))
+
+    monkeypatch.setattr(prices, "write_staging", lambda records, *rest: write_staging(records.where("SKU != 'E5'"), *rest))
+    with pytest.raises(ValueError, match="E5"):
+        prices.stage_prices(spark, scratch_dir, out=f"{scratch_dir}/changed")
