@@ -46,6 +46,21 @@ def test_page_text_leaves_out_what_stands_around(table):
     assert made == {1: "T & t\na b c", 2: "one of a kind", 3: "another of a kind", 4: "", 5: "", 6: "un<closed"}
 
 
+@pytest.mark.parametrize("page, text", [  # made-up pages
+    ("<a>skip</a><form id=aspnetForm><nav>m</nav><main><p>a</p><form>f</form></main></form>", "a"),
+    ("<a>skip</a><form id=aspnetForm><nav>m</nav><p>all of the text</p></form>", "skip\nall of the text"),
+    ("<div class='page has-sidebar'><div class=elementor-widget>a</div><div class='x sidebar'>no</div></div>", "a"),
+    ("<p>top</p><div class=widget><article>a<div class=comments><article>no</article></div></article></div>", "a"),
+    ("<p>a</p><aside><article>no</article></aside><div class=comment-list><article>no</article></div>", "a"),
+    ("<div class=sidebar>a</div><nav>m</nav>", "a"),
+    ("<div><p class=share>no<p>a<p class=share>no<div>b</div></div>", "a\nb"),
+    ("<ul><li class=ad>no<ul><li>no</ul><li>a</ul>", "a"),
+    ("<table><tr><td class=ad>no<td>b<tr class=ad><td>no<tr><td>c</table>", "b\nc"),
+    ("<head><meta charset=utf-8><body><p>a", "a"), ("<nav>m</nav>", "")])
+def test_main_text_is_kept_whatever_wraps_it(page, text):
+    assert "\n".join(block for block, _ in html.page_blocks(page)) == text
+
+
 @given(st.integers(0, 2**32), st.integers(0, 6), st.booleans())
 @settings(max_examples=60, deadline=None)
 def test_probes_are_found_within_their_edits(seed, edits, related):
