@@ -46,6 +46,18 @@ def test_page_text_leaves_out_what_stands_around(table):
     assert made == {1: "T & t\na b c", 2: "one of a kind", 3: "another of a kind", 4: "", 5: "", 6: "un<closed"}
 
 
+def test_copied_pages_keep_their_text(table):
+    # Made-up pages: a repeated row, an article under two more addresses, once with another date, and a short page.
+    common = "<p>this very notice is shown on all of our pages every day</p>"
+    story = " ".join(f"w{i}" for i in range(60))
+    pages = [(1, "http://a/1", f"{common}<p>{story}</p>"), (1, "http://a/1", f"{common}<p>{story}</p>"),
+             (2, "http://a/2", f"{common}<p>{story}</p>"), (3, "http://a/3", f"{common}<p>{story}</p><p>1 May</p>"),
+             (4, "http://a/4", f"{common}<p>one of a kind</p>"), (5, "http://b/1", common), (6, "http://b/2", common)]
+    made = html.extract_text(table(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    notice = common[3:-4]
+    assert [r["text"] for r in made] == [story] * 3 + [f"{story}\n1 May", "one of a kind", notice, notice]
+
+
 @pytest.mark.parametrize("page, text", [  # made-up pages
     ("<a>skip</a><form id=aspnetForm><nav>m</nav><main><p>a</p><form>f</form></main></form>", "a"),
     ("<a>skip</a><form id=aspnetForm><nav>m</nav><p>all of the text</p></form>", "skip\nall of the text"),
