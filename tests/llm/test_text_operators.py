@@ -58,6 +58,19 @@ def test_copied_pages_keep_their_text(table):
     assert [r["text"] for r in made] == [story] * 3 + [f"{story}\n1 May", "one of a kind", notice, notice]
 
 
+def test_boilerplate_shared_with_marked_pages_is_found(table):
+    # Made-up pages: two articles, and a home page that shows one of them whole beside text of its own.
+    common = "<p>this very notice is shown on all of our pages every day</p>"
+    rights = "<p>you may copy this story if you name us and the people who wrote it</p>"
+    story = " ".join(f"w{i}" for i in range(20))
+    pages = [(1, "http://a/1", f"{common}<article>{story}{rights}</article>"),
+             (2, "http://a/2", f"<article>another story{rights}</article>"),
+             (3, "http://a/", f"{common}<p>welcome to our home page</p><p>{story}</p>{rights}"), (4, "http://b/", common)]
+    made = html.extract_text(table(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in made] == [f"{story}\n{rights[3:-4]}", f"another story\n{rights[3:-4]}",
+                                         f"welcome to our home page\n{story}", common[3:-4]]
+
+
 @pytest.mark.parametrize("page, text", [  # made-up pages
     ("<a>skip</a><form id=aspnetForm><nav>m</nav><main><p>a</p><form>f</form></main></form>", "a"),
     ("<a>skip</a><form id=aspnetForm><nav>m</nav><p>all of the text</p></form>", "skip\nall of the text"),
@@ -70,7 +83,7 @@ def test_copied_pages_keep_their_text(table):
     ("<table><tr><td class=ad>no<td>b<tr class=ad><td>no<tr><td>c</table>", "b\nc"),
     ("<head><meta charset=utf-8><body><p>a", "a"), ("<nav>m</nav>", "")])
 def test_main_text_is_kept_whatever_wraps_it(page, text):
-    assert "\n".join(block for block, _ in html.page_blocks(page)) == text
+    assert "\n".join(html.main_blocks(html.page_blocks(page))) == text
 
 
 @given(st.integers(0, 2**32), st.integers(0, 6), st.booleans())
