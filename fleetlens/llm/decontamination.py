@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,15 +16,18 @@ from fleetlens.llm.common import read_documents, stage
 Q = 8
 
 #: Letters of a probe, the stretch of a benchmark text that a document has to repeat, and
-#: edits allowed in it. Any passage of 90 letters holds a whole probe.
+#: edits allowed in it. Probes start so close together that any passage of PROBE_LETTERS is
+#: within these edits of one.
 PROBE_LETTERS = 60
 PROBE_EDITS = 6
+PROBE_STEP = 2 * PROBE_EDITS
 
-#: Benchmark texts with fewer letters name no source and are not looked for.
+#: Benchmark texts with fewer letters have to be repeated without any edit.
 LEAST_LETTERS = 24
 
-#: Benchmark text, in bytes, that is searched for in one pass over the documents.
-PASS_BYTES = 8 << 20
+#: Benchmark text, in bytes, that is searched for in one pass over the documents. Each byte
+#: takes about 110 bytes of a task's memory.
+PASS_BYTES = 3 << 20
 
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalnum())
 SLOTS = 22
@@ -55,7 +59,7 @@ class ProbeIndex:
         self.item: list[int] = []
         for item, text in items:
             last = max(0, len(text) - PROBE_LETTERS)
-            for start in sorted({*range(0, last, PROBE_LETTERS // 2), last}):
+            for start in sorted({*range(0, last, PROBE_STEP), last}):
                 self.probes.append(text[start:start + PROBE_LETTERS])
                 self.item.append(item)
         self.size = np.array([len(p) for p in self.probes], np.int64)
@@ -118,6 +122,30 @@ class ProbeIndex:
         return np.concatenate(out) if out else np.empty(0, np.int64)
 
 
+class ShortTexts:
+    """Benchmark texts under LEAST_LETTERS, by their first q-gram or, if shorter than that, as a whole."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.texts: dict[int | bytes, list[tuple[int, bytes]]] = defaultdict(list)
+        for item, text in items:
+            self.texts[int(_grams(np.frombuffer(text, np.uint8))[0]) if len(text) >= Q else text].append((item, text))
+        self.present = np.zeros(1 << SLOTS, bool)
+        self.present[_slot(np.array([k for k in self.texts if isinstance(k, int)], np.uint64))] = True
+
+    def matches(self, docs: list[bytes]) -> set[tuple[int, int]]:
+        """Pairs of a document's place in ``docs`` and the item that it repeats exactly."""
+        if not self.texts:
+            return set()
+        found = {(i, item) for i, doc in enumerate(docs) if len(doc) < Q for item, _ in self.texts.get(doc, ())}
+        joined = b"\0".join(docs) + b"\0" * Q
+        starts = np.cumsum([0] + [len(doc) + 1 for doc in docs])
+        grams = _grams(np.frombuffer(joined, np.uint8))
+        where = np.flatnonzero(self.present[_slot(grams)])
+        owner = np.searchsorted(starts, where, side="right") - 1
+        return found | {(doc, item) for at, gram, doc in zip(where.tolist(), grams[where].tolist(), owner.tolist())
+                        for item, text in self.texts.get(gram, ()) if joined.startswith(text, at)}
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that repeat a benchmark text: (doc_id, item_id, edits), one row per pair.
 
@@ -127,8 +155,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are kept and aligned. ``edits`` is the least over the item's probes.
 
     The benchmark is searched for in passes of about PASS_BYTES of its text, so what a task
-    holds is bounded however large the benchmark is. Null and very short benchmark texts
-    match nothing, nor do null documents. Rows without doc_id are not reported.
+    holds is bounded however large the benchmark is. Texts under LEAST_LETTERS are found
+    where they are repeated exactly; those shorter than a q-gram, such as "ok", stand in so
+    many sentences that they have to be the whole document. Benchmark texts that are null or
+    without letters match nothing, nor do null documents. Rows without doc_id are not reported.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
@@ -139,19 +169,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for i in range(passes):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
         coded = [(r["item_id"], letters(r["text"])) for r in rows]
-        index = spark.sparkContext.broadcast([c for c in coded if len(c[1]) >= LEAST_LETTERS])
+        index = spark.sparkContext.broadcast([c for c in coded if c[1]])
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            probes = ProbeIndex(index.value)
+            probes = ProbeIndex([c for c in index.value if len(c[1]) >= LEAST_LETTERS])
+            short = ShortTexts([c for c in index.value if len(c[1]) < LEAST_LETTERS])
             for batch in batches:
                 for group in _by_size(batch):
                     coded = [letters(t) for t in group["text"]]
                     starts = np.cumsum([0] + [len(c) + 1 for c in coded])
                     probe, at, edits = probes.matches(np.frombuffer(b"\0".join(coded) + b"\0" * Q, np.uint8))
-                    doc = np.searchsorted(starts, at + PROBE_LETTERS // 2, side="right") - 1
+                    doc = np.searchsorted(starts, at + PROBE_EDITS + probes.size[probe] // 2, side="right") - 1
                     doc = np.minimum(doc, len(group) - 1)
                     yield pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[doc],
                                         "item_id": np.array(probes.item, np.int64)[probe], "edits": edits})
+                    same = [(group["doc_id"].iloc[doc], item, 0) for doc, item in short.matches(coded)]
+                    if same:
+                        yield pd.DataFrame(same, columns=["doc_id", "item_id", "edits"])
 
         part = texts.mapInPandas(search, "doc_id long, item_id long, edits long")
         found = part if found is None else found.union(part)

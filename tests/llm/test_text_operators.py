@@ -112,6 +112,17 @@ def test_leaks_are_reported_by_document(table, odd_documents, no_documents):
     assert decontamination.benchmark_leaks(no_documents, bench.limit(0)).count() == 0
 
 
+def test_short_passages_and_short_texts_are_found(table):
+    # Made-up benchmark: one long text, of which each document repeats 60 letters, and short ones.
+    rng = random.Random(3)
+    item = "".join(rng.choices("abcdefghijklmnop", k=200))
+    docs = [(i, f"zzz {item[i:i + 60]} zzz") for i in range(141)]
+    docs += [(500, "Quiz: who wrote it? Me."), (501, "OK!"), (502, "look ok"), (503, "who wrote at")]
+    bench = table([(1, item), (2, "Who wrote it?"), (3, "ok"), (4, "?!")], "item_id long, text string")
+    found = decontamination.benchmark_leaks(table(docs, "doc_id long, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(141)} | {(500, 2), (501, 3)}
+
+
 def test_vector_links_equal_those_of_all_pairs(table, monkeypatch):
     monkeypatch.setattr(grid_join, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(4)
