@@ -130,13 +130,16 @@ def _extreme_value_law(best: np.ndarray, words: np.ndarray) -> tuple[float, floa
     return rate, float((best - np.log(words) / rate).mean() - 0.5772 / rate)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression (last: the constant) by Newton's method with a small ridge."""
+def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression (last: the constant) by Newton's method with a small ridge.
+
+    Each row counts as often as ``times`` says.
+    """
     x, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
-        w -= np.linalg.solve(hessian, x.T @ (p - y) + 0.1 * w)
+        hessian = (x * (times * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
+        w -= np.linalg.solve(hessian, x.T @ (times * (p - y)) + 0.1 * w)
     return w
 
 
@@ -149,11 +152,12 @@ def fit(labelled: DataFrame) -> dict | None:
 
     All documents give the word counts. A hashed sample of about CALIBRATION_ROWS of them,
     each scored without its own share in the counts, gives the extreme-value law and the
-    calibration.
+    calibration. Each label has at least half of the sample or all its rows in it, so a rare
+    one is not missed; the calibration weighs the labels by their true shares.
     """
     rows = labelled.filter("toxic in (0, 1)").select(
         "text", F.col("toxic").cast("int").alias("toxic"),
-        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)).alias("part"))
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)).alias("part"))
     clean, toxic, n_clean, n_toxic = merge_arrays(
         rows.select("text", "toxic"), _count_documents, lambda a, b: [x + y for x, y in zip(a, b)])
     if not n_clean[0] or not n_toxic[0]:
@@ -161,7 +165,8 @@ def fit(labelled: DataFrame) -> dict | None:
     model = {"clean": clean.reshape(len(STEMS), -1).astype(np.float32),
              "toxic": toxic.reshape(len(STEMS), -1).astype(np.float32),
              "share": float(n_toxic[0] / (n_clean[0] + n_toxic[0]))}
-    kept = min(1.0, CALIBRATION_ROWS / float(n_clean[0] + n_toxic[0]))
+    rows_of = np.array([n_clean[0], n_toxic[0]], float)
+    kept = np.minimum(1.0, np.maximum(CALIBRATION_ROWS / 2, CALIBRATION_ROWS - rows_of[::-1]) / rows_of)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def segment_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +177,8 @@ def fit(labelled: DataFrame) -> dict | None:
                                              for w, label in zip(words, batch["toxic"])],
                                 "words": [max(1, len(w)) for w in words], "toxic": batch["toxic"]})
 
-    sample = rows.filter(F.col("part") < int((1 << 20) * kept)).select("text", "toxic")
+    below = [int((1 << 40) * share) for share in kept]
+    sample = rows.filter(F.col("part") < F.when(F.col("toxic") == 1, below[1]).otherwise(below[0])).select("text", "toxic")
     seen = sample.mapInPandas(segment_scores, "segments array<double>, words long, toxic int").toPandas()
     if seen["toxic"].nunique() < 2:
         return None
@@ -180,7 +186,9 @@ def fit(labelled: DataFrame) -> dict | None:
     calm = (seen["toxic"] == 0).to_numpy()
     model["rate"], model["level"] = _extreme_value_law(best[calm], seen["words"].to_numpy()[calm])
     sums = list(zip(seen["segments"], seen["words"]))
-    model["weights"] = _logistic(_features(sums, model["rate"], model["level"]), seen["toxic"].to_numpy())
+    label = seen["toxic"].to_numpy()
+    times = (rows_of / rows_of.sum() * len(label) / np.bincount(label, minlength=2))[label]
+    model["weights"] = _logistic(_features(sums, model["rate"], model["level"]), label, times)
     return model
 
 

@@ -168,3 +168,15 @@ def test_learned_judgements_hold_on_new_documents(table, odd_documents, rows):
         assert scores[1]["score"] > 0.5 > scores[2]["score"] and scores[1]["passages"][0]["start"] == 15
         assert {r["doc_id"]: r["language"]["lang"] for r in language.predict_language(new, language.fit(known)).collect()} == {
             1: "en", 2: "de"}
+
+
+def test_rare_toxic_labels_are_not_lost_in_the_sample(table, monkeypatch):
+    # Made-up documents: two in 400 are labelled toxic and share words that no other has.
+    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 40)
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["sun", "tree", "road", "house", "bird", "lake"], k=30)), 0) for i in range(398)]
+    rows += [(i, "vile nasty rotten " * 10, 1) for i in (398, 399)]
+    model = toxicity.fit(table(rows, "doc_id long, text string, toxic int"))
+    scored = toxicity.toxicity(table([(1, rows[0][1]), (2, rows[-1][1])], "doc_id long, text string"), model)
+    calm, rude = (r["toxicity"]["score"] for r in scored.orderBy("doc_id").collect())
+    assert calm < 0.1 < rude
