@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 #: Words of the shortest run; a run also holds its period at least twice.
 MIN_WORDS = 12
 
+#: Words of short documents that are searched together.
+HELD_WORDS = 50_000
+
 
 def suffix_tree(s: list[int]) -> tuple[list[int], list[int], dict[int, dict[int, int]]]:
     """Ukkonen's suffix tree of ``s``, whose last item must be unique.
@@ -129,47 +132,48 @@ def runs_of(s: list[int]) -> np.ndarray:
     return np.unique(found[found[:, 1] >= 2 * found[:, 2]], axis=0)
 
 
-def _repetitive_stretches(ids: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Stretches of words outside which no run of 2 * ``size`` or more words can reach.
+def _repetitive_stretches(words: np.ndarray, part: np.ndarray, size: int) -> tuple[list[int], list[int]]:
+    """Starts and ends of stretches outside which no run of 2 * ``size`` or more words can reach.
 
-    All words of a run stand in groups of ``size`` words that occur again in the run. So words
-    outside such groups are cut away, until each stretch is made of groups it repeats itself.
+    ``words`` are hashes, ``part`` numbers the document of each. All words of a run stand in
+    groups of ``size`` words that occur again in the run. So words outside such groups are cut
+    away, until each stretch is made of groups that it repeats itself.
     """
-    if len(ids) < 2 * size:
-        return []
+    count = len(words) - size + 1
+    if count < 1:
+        return [], []
     factors = np.random.default_rng(7).integers(1, 1 << 63, size + 1, dtype=np.uint64) | np.uint64(1)
-    count = len(ids) - size + 1
-    groups = sum(ids[k:k + count].astype(np.uint64) * factors[k] for k in range(size))
-    part = np.zeros(len(ids), np.int64)
-    at = np.arange(count)
+    groups = sum(words[k:k + count] * factors[k] for k in range(size))
+    at = np.flatnonzero(part[:count] == part[size - 1:])
     while True:
         keys = groups[at] + part[at].astype(np.uint64) * factors[size]
-        order = np.argsort(keys, kind="stable")
-        same = keys[order][1:] == keys[order][:-1]
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
         again = np.zeros(len(at), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        done = again.all()
-        at = at[again]
-        edges = np.zeros(len(ids) + 1, np.int64)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + size, -1)
-        inside = np.concatenate([[0], np.cumsum(edges[:-1]) > 0, [0]])
-        starts, ends = np.flatnonzero(np.diff(inside) == 1), np.flatnonzero(np.diff(inside) == -1)
+        done, at = again.all(), at[again]
+        gaps = np.flatnonzero((at[1:] > at[:-1] + size) | (part[at[1:]] != part[at[:-1]]))
+        starts, ends = at[np.append(0, gaps + 1)[:len(at)]], at[np.append(gaps, -1)[:len(at)]] + size
         if done:
-            return list(zip(starts.tolist(), ends.tolist()))
-        part = np.cumsum(np.bincount(starts, minlength=len(ids)))
-
-
-def word_runs(words: list[bytes], min_words: int = MIN_WORDS) -> np.ndarray:
-    """Runs (start, length, period) of at least ``min_words`` words, by start, then period."""
-    known: dict[bytes, int] = {}
-    ids = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
-    found = [np.zeros((0, 3), np.int64)]
-    for a, b in _repetitive_stretches(ids, max(1, min_words // 2)):
-        runs = runs_of(ids[a:b].tolist())
-        found.append(runs[runs[:, 1] >= min_words] + [a, 0, 0])
-    runs = np.concatenate(found)
-    return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
+            return starts.tolist(), ends.tolist()
+        part = np.cumsum(np.bincount(starts, minlength=len(words)))
+
+
+def word_runs(texts: list[list[bytes]], min_words: int = MIN_WORDS) -> list[np.ndarray]:
+    """For each list of words its runs (start, length, period) of at least ``min_words`` words, by start, then period."""
+    sizes = [len(words) for words in texts]
+    hashes = np.fromiter((hash(w) for words in texts for w in words), np.int64, sum(sizes)).view(np.uint64)
+    found: list[list[np.ndarray]] = [[np.zeros((0, 3), np.int64)] for _ in texts]
+    offsets = np.cumsum([0, *sizes])
+    starts, ends = _repetitive_stretches(hashes, np.repeat(np.arange(len(texts)), sizes), max(1, min_words // 2))
+    for a, b, doc in zip(starts, ends, (np.searchsorted(offsets, starts, side="right") - 1).tolist()):
+        if b - a >= min_words:
+            a, b = a - int(offsets[doc]), b - int(offsets[doc])
+            known: dict[bytes, int] = {}
+            runs = runs_of([known.setdefault(w, len(known)) for w in texts[doc][a:b]])
+            found[doc].append(runs[runs[:, 1] >= min_words] + [a, 0, 0])
+    merged = map(np.concatenate, found)
+    return [runs[np.lexsort((runs[:, 2], runs[:, 0]))] for runs in merged]
 
 
 def without_repeats(words: list[bytes], runs: np.ndarray) -> list[bytes]:
@@ -193,12 +197,14 @@ def with_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     @F.pandas_udf("runs array<struct<start:long,length:long,period:long>>, collapsed string")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            words = (text or b"").split()
-            runs = word_runs(words, min_words)
-            rows.append(([dict(zip(("start", "length", "period"), r)) for r in runs.tolist()],
-                         b" ".join(without_repeats(words, runs) if len(runs) else words).decode()))
+        rows, held = [], []
+        for i, text in enumerate(texts, 1):
+            held.append((text or b"").split())
+            if i == len(texts) or sum(map(len, held)) > HELD_WORDS:
+                for words, runs in zip(held, word_runs(held, min_words)):
+                    rows.append(([dict(zip(("start", "length", "period"), r)) for r in runs.tolist()],
+                                 b" ".join(without_repeats(words, runs) if len(runs) else words).decode()))
+                held = []
         return pd.DataFrame(rows, columns=["runs", "collapsed"])
 
     found = docs.withColumn("__found", judged(F.col("text").cast("binary")))
