@@ -83,14 +83,15 @@ def sorted_groups(batches: Iterable[pd.DataFrame], key: str) -> Iterator[dict[st
         cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         for a, b in pairwise([0, *cuts.tolist(), len(keys)]):
             if held and held[0][key][0] != keys[a]:
-                yield _joined(held)
+                yield joined_rows(held)
                 held = []
             held.append({name: values[a:b] for name, values in columns.items()})
     if held:
-        yield _joined(held)
+        yield joined_rows(held)
 
 
-def _joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+def joined_rows(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """One table of columns from several."""
     return parts[0] if len(parts) == 1 else {n: np.concatenate([p[n] for p in parts]) for n in parts[0]}
 
 

@@ -13,7 +13,8 @@ groups are exactly the repeated strings. Digits are chosen so that few starts ha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_documents, sorted_groups, stage
+from fleetlens.llm.common import joined_rows, read_documents, sorted_groups, stage
 
 #: Bytes of the strings that may stand in the corpus only once.
 LENGTH = 400
 
-#: Starts whose hashes are held at once; a power of two.
+#: Bytes whose hashes are held at once; a power of two.
 BLOCK = 1 << 18
 
 #: Segments that one task sorts as a group.
@@ -39,6 +40,7 @@ _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
+@cache
 def _powers(factor: int, count: int) -> np.ndarray:
     powers = np.full(count, factor % (1 << 64), np.uint64)
     powers[:1] = 1
@@ -49,8 +51,10 @@ class RollingHash:
     """64-bit hashes of any parts of a byte string, from one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        self.back = _powers(pow(_FACTOR, -1, 1 << 64), len(data) + 1)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(_FACTOR, len(data)))])
+        room = 1 << len(data).bit_length()
+        self.back = _powers(pow(_FACTOR, -1, 1 << 64), room)[:len(data) + 1]
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[data] * _powers(_FACTOR, room)[:len(data)], out=self.sums[1:])
 
     def parts(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return _mixed((self.sums[end] - self.sums[start]) * self.back[start])
@@ -72,27 +76,50 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:len(values) - width + 1], ahead[width - 1:len(values)])
 
 
-def segments(text: bytes, length: int = LENGTH) -> pd.DataFrame:
+def _blocks(texts: Iterable[bytes | None], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of (number of the text, offset, bytes) with about BLOCK bytes; parts of a long text overlap."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        for base in range(0, len(text or b"") - length + 1, BLOCK):
+            part = text[base:base + BLOCK + length - 1]
+            if size + len(part) > BLOCK and held:
+                yield held
+                held, size = [], 0
+            held.append((i, base, part))
+            size += len(part)
+    if held:
+        yield held
+
+
+def segments(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> dict[str, np.ndarray]:
     """Neighbouring starts of strings of ``length`` bytes with a common first digit.
 
-    Columns: first start, number of starts, place of the digit after the first start, digit and
-    a hash of all bytes of the strings. Which digit a string has depends on its bytes alone.
+    Per segment: number of its text, first start, number of starts, place of the digit after the
+    first start, digit and a hash of all bytes of the strings. Which digit a string has depends
+    on its bytes alone.
     """
-    data, size = np.frombuffer(text, np.uint8), length // 3 + 1
-    made = []
-    for base in range(0, len(data) - length + 1, BLOCK):
-        part = data[base:base + BLOCK + length - 1]
-        rolling = RollingHash(part)
-        digits = rolling.parts(slice(None, -size), slice(size, None))
-        places = np.uint64(2 * BLOCK - 1)
-        lowest = _lowest(digits & ~places | np.arange(len(digits), dtype=np.uint64), length - size + 1)
-        cuts = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
-        start, end = np.append(0, cuts), np.append(cuts, len(lowest))
-        at = (lowest[start] & places).astype(np.int64)
-        whole = [xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(start.tolist(), (end + length - 1).tolist())]
-        made.append(pd.DataFrame({"start": start + base, "starts": end - start, "place": at - start,
-                                  "digit": digits[at].view(np.int64), "whole": np.array(whole, np.uint64).view(np.int64)}))
-    return pd.concat(made) if made else pd.DataFrame()
+    whole, size = b"".join(part for *_, part in parts), length // 3 + 1
+    sizes = np.array([len(part) for *_, part in parts])
+    before = np.cumsum(sizes) - sizes
+    rolling = RollingHash(np.frombuffer(whole, np.uint8))
+    digits = rolling.parts(slice(None, -size), slice(size, None))
+    places = np.uint64((1 << len(digits).bit_length()) - 1 | 2 * BLOCK - 1)
+    lowest = _lowest(digits & ~places | np.arange(len(digits), dtype=np.uint64), length - size + 1)
+    new = np.append(True, lowest[1:] != lowest[:-1])
+    new[before] = True
+    crossing = before[1:] - length + 1
+    new[crossing] = True
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(lowest))
+    owner = np.searchsorted(before, start, side="right") - 1
+    inside = start + length <= (before + sizes)[owner]
+    start, end, owner = start[inside], end[inside], owner[inside]
+    at = (lowest[start] & places).astype(np.int64)
+    bounds, view = zip(start.tolist(), (end + length - 1).tolist()), memoryview(whole)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in bounds), np.uint64, len(start))
+    numbers, bases = np.array([(i, base) for i, base, _ in parts]).T
+    return {"text": numbers[owner], "start": start - before[owner] + bases[owner], "starts": end - start,
+            "place": at - start, "digit": digits[at].view(np.int64), "whole": hashes.view(np.int64)}
 
 
 def _merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,23 +130,34 @@ def _merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return start[first], reach[np.append(first[1:], True)[:len(start)]]
 
 
+def _told_apart(found: dict[str, np.ndarray]) -> pd.DataFrame:
+    """One row per segment that differs from the others of its text, with how ``times`` it stands there (2: or more).
+
+    The places of those that a text repeats follow in few rows, with ``times`` 0.
+    """
+    order = np.lexsort((found["start"], found["whole"], found["digit"], found["text"]))
+    rows = {name: values[order] for name, values in found.items()}
+    same = np.logical_and.reduce([rows[c][1:] == rows[c][:-1] for c in ("text", "digit", "whole")])
+    first, more = np.append(True, ~same), np.append(same, False)
+    made = pd.DataFrame({name: values[first] for name, values in rows.items()} | {"times": 1 + more[first]})
+    again = more | ~first
+    if not again.any():
+        return made
+    # Texts are laid end to end, with a gap, so that one pass merges the ranges of all.
+    room = int((found["start"] + found["starts"]).max()) + 1
+    start = rows["start"][again] + rows["text"][again] * room
+    start, end = _merged(start, start + rows["starts"][again])
+    own = pd.DataFrame({"text": start // room, "start": start % room, "starts": end - start})
+    return pd.concat([made, own.assign(place=0, digit=0, whole=0, times=0)])
+
+
 def _document_segments(length: int):
-    """Segments of each document; what a document repeats itself is told apart, with ``times`` 0, in few rows."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, check, text in zip(batch["row"], batch["check"], batch["text"]):
-                if text is None or len(text) < length:
-                    continue
-                found = segments(text, length)
-                same = found.groupby(["digit", "whole", "place"], sort=False)["start"]
-                found["times"] = same.transform("size").clip(upper=2)
-                again = found["times"] > 1
-                if again.any():
-                    start, end = _merged(*(found.loc[again, "start"].to_numpy() + n for n in (
-                        0, found.loc[again, "starts"].to_numpy())))
-                    own = pd.DataFrame({"start": start, "starts": end - start, "place": 0, "digit": 0, "whole": 0, "times": 0})
-                    found = pd.concat([found[same.cumcount() == 0], own])
-                yield found.assign(row=row, check=check)
+            row, check = batch["row"].to_numpy(), batch["check"].to_numpy()
+            for parts in _blocks(batch["text"], length):
+                found = _told_apart(segments(parts, length))
+                yield found.assign(row=row[found["text"]], check=check[found["text"]]).drop(columns="text")
 
     return rows
 
@@ -128,10 +166,11 @@ def _cut_out(length: int):
     """The text of each wanted segment, with the range of places that its digit can have."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, check, text, wanted in zip(*(batch[c] for c in ("row", "check", "text", "wanted"))):
-                made = pd.DataFrame([(s["start"], s["place"], text[s["start"]:s["start"] + s["starts"] + length - 1],
-                                      s["digit"]) for s in wanted], columns=["start", "place", "text", "digit"])
-                yield made.assign(row=row, check=check, low=0, high=length - length // 3 - 1)
+            made = [(row, check, s["start"], s["place"], text[s["start"]:s["start"] + s["starts"] + length - 1], s["digit"])
+                    for row, check, text, wanted in zip(*(batch[c] for c in ("row", "check", "text", "wanted")))
+                    for s in wanted]
+            made = pd.DataFrame(made, columns=["row", "check", "start", "place", "text", "digit"])
+            yield made.assign(low=0, high=length - length // 3 - 1)
 
     return rows
 
@@ -159,12 +198,13 @@ def _split(length: int):
 
 
 def _repeated_starts(pieces: dict[str, np.ndarray], length: int) -> pd.DataFrame:
-    """Ranges of starts in one group of segments whose strings stand in it more than once."""
+    """Ranges of starts in whole groups of segments whose strings stand in their group more than once."""
     sizes = np.array([len(t) for t in pieces["text"]])
     counts, before = sizes - length + 1, np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(sizes)), counts)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at, group = before[owner] + inside, pieces["place"][owner] - inside
+    at = before[owner] + inside
+    group = np.unique(pieces["digit"], return_inverse=True)[1][owner] * length + pieces["place"][owner] - inside
     rolling = RollingHash(np.frombuffer(b"".join(pieces["text"]), np.uint8))
     left = np.arange(len(at))
     edges = np.linspace(0, length, LAST_DIGITS + 1).astype(int).tolist()
@@ -186,8 +226,15 @@ def _repeated_starts(pieces: dict[str, np.ndarray], length: int) -> pd.DataFrame
 
 def _sort_groups(length: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for group in sorted_groups(batches, "digit"):
-            yield _repeated_starts(group, length)
+            held.append(group)
+            size += len(group["text"])
+            if size >= GROUP_ROWS:
+                yield _repeated_starts(joined_rows(held), length)
+                held, size = [], 0
+        if held:
+            yield _repeated_starts(joined_rows(held), length)
 
     return rows
 

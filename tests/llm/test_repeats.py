@@ -49,14 +49,19 @@ def test_cuts_what_counting_every_string_finds(table, monkeypatch, length, group
 
 
 def test_first_digits_do_not_depend_on_blocks(monkeypatch):
-    text = "".join(random.Random(2).choices("abc", k=1000)).encode() + b"a" * 300
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abc", k=n)).encode() + b"a" * 300 for n in (1000, 0, 40, 7)] + [None, b"short"]
 
     def digits():
-        return [(r.start + i, r.digit, r.start + r.place) for r in repeats.segments(text, 30).itertuples() for i in range(r.starts)]
+        tables = [repeats.segments(parts, 30) for parts in repeats._blocks(texts, 30)]
+        return sorted((text, start + i, digit, start + place) for t in tables
+                      for text, start, starts, place, digit, _ in zip(*(v.tolist() for v in t.values()))
+                      for i in range(starts))
 
     whole = digits()
     monkeypatch.setattr(repeats, "BLOCK", 64)
-    assert digits() == whole and [i for i, *_ in whole] == list(range(len(text) - 29))
+    assert digits() == whole
+    assert [r[:2] for r in whole] == [(i, k) for i, t in enumerate(texts) for k in range(len(t or b"") - 29)]
 
 
 def test_odd_rows_keep_their_columns(odd_documents, no_documents):
