@@ -10,8 +10,8 @@ from fleetlens.plans.prices import offers_bound, on_demand_offers
 from fleetlens.plans import sqlparts as sq
 from fleetlens.schemas import METRICS_COLUMNS
 from fleetlens.session import run_dir, use_utc
-from fleetlens.sources.legacy import import_archive, metrics_as_archive_text
-from fleetlens.sources.sinks import read_quoted_csv, write_quoted_csv
+from fleetlens.sources.legacy import import_archive, metrics_as_archive_text, read_archive_files
+from fleetlens.sources.sinks import read_metrics, read_quoted_csv, write_metrics, write_quoted_csv
 from fleetlens.sources.tables import LEGACY_METRICS, read_table
 
 
@@ -21,6 +21,14 @@ def import_legacy_metrics(spark: SparkSession, root: str) -> DataFrame:
     return import_archive(read_table(spark, root, LEGACY_METRICS))
 
 
+def store_archive(spark: SparkSession, root: str | None, out: str | None = None, files: str | None = None) -> DataFrame:
+    """Import archived metrics, from a folder of files or the table of ``root``, into a stored metrics table."""
+    use_utc(spark)
+    path = out or run_dir(spark, "metrics")
+    write_metrics(import_archive(read_archive_files(spark, files)) if files else import_legacy_metrics(spark, root), path)
+    return read_metrics(spark, path)
+
+
 def latest_run_metrics(spark: SparkSession, root: str, statistic: str = "Maximum") -> DataFrame:
     """Only the newest run of one statistic per (account, region), so runs do not overlap."""
     rows = import_legacy_metrics(spark, root).where(F.col("statistic") == statistic)

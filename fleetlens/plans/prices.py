@@ -10,8 +10,8 @@ from fleetlens.operators.offers import on_demand_offers as on_demand_offers_of
 from fleetlens.plans import sqlparts as sq
 from fleetlens.session import run_dir
 from fleetlens.sources.prices import (
-    PRICE_COLUMNS, header_names, normalize_name, parse_records, prices_table, read_staging,
-    write_prices, write_staging,
+    PRICE_COLUMNS, header_names, normalize_name, parse_records, prices_from_file, prices_table,
+    read_staging, write_prices, write_staging,
 )
 from fleetlens.sources.tables import PRICE_LINES, read_table
 
@@ -21,10 +21,13 @@ def prices(spark: SparkSession, root: str) -> DataFrame:
     return prices_table(read_table(spark, root, PRICE_LINES))
 
 
-def load_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parse the price list, publish it as Parquet (overwriting), return the listed columns."""
+def load_prices(spark: SparkSession, root: str | None, out: str | None = None, file: str | None = None) -> DataFrame:
+    """Parse the price list, publish it as Parquet (overwriting), return the listed columns.
+
+    The list is the table of ``root`` or, if given, the CSV file ``file``.
+    """
     path = out or run_dir(spark, "prices")
-    write_prices(prices(spark, root), path)
+    write_prices(prices_from_file(spark, file) if file else prices(spark, root), path)
     return spark.read.parquet(path).select(*PRICE_COLUMNS)
 
 

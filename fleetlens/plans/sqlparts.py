@@ -104,9 +104,16 @@ SELECT {_field('Instance Type')} AS instance_type, {_field('Location')} AS locat
        {_field('Processor Architecture')} AS processor_architecture,
        TRY_CAST({_field('PricePerUnit')} AS DOUBLE) AS priceperunit, {_field('TermType')} AS termtype,
        {_field('serviceCode')} AS servicecode, {_field('Tenancy')} AS tenancy,
-       {_field('Operating System')} AS operating_system, {_field('Pre Installed S/W')} AS "pre_installed_s/w"
+       {_field('Operating System')} AS operating_system, {_field('Pre Installed S/W')} AS "pre_installed_s/w",
+       {_field('SKU')} AS sku, {_field('OfferTermCode')} AS offertermcode, {_field('Unit')} AS unit,
+       {_field('LeaseContractLength')} AS lease, {_field('PurchaseOption')} AS purchase_option,
+       {_field('Physical Processor')} AS physical_processor
 FROM (SELECT {_FIELDS} AS f FROM price_lines WHERE line_no > 6) r,
      (SELECT {_FIELDS} AS h FROM price_lines WHERE line_no = 6) hd"""
+REPORT_OFFERS = f"""
+SELECT *, {REGION_OF.format(x='location')} AS region FROM ({PRICES}) p
+WHERE servicecode = 'AmazonEC2' AND tenancy = 'Shared' AND operating_system = 'Linux'
+  AND "pre_installed_s/w" = 'NA' AND {REGION_OF.format(x='location')} IS NOT NULL"""
 OFFERS = f"""
 SELECT DISTINCT instance_type, {REGION_OF.format(x='location')} AS region, vcpu, memory, storage, network_performance,
        processor_architecture, priceperunit
@@ -114,6 +121,8 @@ FROM ({PRICES}) p
 WHERE termtype = 'OnDemand' AND servicecode = 'AmazonEC2' AND tenancy = 'Shared' AND operating_system = 'Linux'
   AND "pre_installed_s/w" = 'NA' AND {REGION_OF.format(x='location')} IS NOT NULL"""
 
+TOP_PRICES = f"SELECT instance_type, region, max(priceperunit) AS price FROM ({OFFERS}) o GROUP BY 1, 2"
+
 
 def priced(usage_sql: str, measures: list[str], underused_sql: str | None = None) -> str:
     keep = f"AND u.instanceid IN (SELECT instanceid FROM ({underused_sql}) x)" if underused_sql else ""

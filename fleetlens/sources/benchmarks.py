@@ -59,14 +59,16 @@ def with_parsed(docs: DataFrame) -> DataFrame:
 
 
 def is_json(body: Column) -> Column:
-    """Whether a text is exactly one JSON value.
+    """Whether a text is exactly one JSON value in the strict sense.
 
-    Spark's JSON functions ignore what follows a value. Set into an array and into an
-    object, the text has to end where they do.
+    Spark's JSON functions ignore what follows a value, and some accept single quotes and raw
+    control characters. Set into an array and into an object, the text has to end where they
+    do, and the strict parser reads the object without complaint.
     """
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    member = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
-    return F.coalesce(alone & member, F.lit(False))
+    options = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    member = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"`no such field` string, {CORRUPT} string", options)
+    return F.coalesce(alone & member[CORRUPT].isNull(), F.lit(False))
 
 
 def has_field(body: Column, name: str) -> Column:

@@ -78,22 +78,17 @@ def file_records(spark: SparkSession, path: str,
                  header_first_field: str = HEADER_FIRST_FIELD) -> tuple[list[str], DataFrame]:
     """Header names and records of a price-list CSV file read as text.
 
-    Lines carry no numbers in a distributed read, so the header is found by
-    its first field and the preamble by its shape: preamble records have two
-    fields, records more, though trailing ones may be missing. Records must not span lines.
+    The header is the first line that starts with ``header_first_field``; every line after it is
+    a record, whatever its fields hold. Records must not span lines. Row ids grow along the
+    file, so the lines before the header have lower ones.
     """
-    text = spark.read.text(path)
-    first = text.where(F.col("value").startswith(f'"{header_first_field}"')).select("value").take(1)
+    text = spark.read.text(path).withColumn("line_no", F.monotonically_increasing_id())
+    first = text.where(F.col("value").startswith(f'"{header_first_field}"')).take(1)
     if not first:
         raise ValueError(f"no header line starting with {header_first_field!r} in {path}")
-    header_line = first[0]["value"]
-    names = parse_csv_line(header_line)
-    ddl = ", ".join(f"c{i} STRING" for i in range(len(names)))
-    parsed = text.where(F.col("value") != F.lit(header_line)).select(
-        F.from_csv(F.col("value"), ddl, CSV_OPTIONS).alias("r")
-    )
-    records = parsed.where(F.col("r.c2").isNotNull())
-    return names, records.select(*[F.col(f"r.c{i}").alias(n) for i, n in enumerate(names)])
+    names = parse_csv_line(first[0]["value"])
+    records = parse_records(text.withColumnRenamed("value", "line"), names, first[0]["line_no"])
+    return names, records.drop("line_no")
 
 
 def prices_from_file(spark: SparkSession, path: str) -> DataFrame:

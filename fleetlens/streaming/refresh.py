@@ -130,6 +130,5 @@ def late_sample_stream(spark: SparkSession, root: str, out: str | None = None) -
     use_utc(spark)
     base = out or run_dir(spark, "late-samples")
     run_late_side_output(spark, file_glob(table_path(root, SAMPLES)), f"{base}/late", f"{base}/checkpoint")
-    return spark.read.schema(
-        "instance_id string, metric_name string, ts timestamp, value double, received_at timestamp"
-    ).parquet(f"{base}/late")
+    late = "instance_id string, metric_name string, ts timestamp, value double, received_at timestamp"
+    return spark.read.schema(late).parquet(f"{base}/late").select("instance_id", "metric_name", "ts", "value", "received_at")

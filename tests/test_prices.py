@@ -81,7 +81,9 @@ def test_parsing_matches_python_csv_on_random_records(spark):
 def test_reading_the_csv_file_matches_the_line_table(spark, scratch_dir):
     from fleetlens.sources.prices import prices_from_file
 
-    lines = price_lines(spark, RECORDS)
+    # Made-up records with empty, missing and repeated fields, one like a line of the preamble.
+    odd = [["y", "1", "", "3"], ["E5"], ["Version", "1"], [""] * len(HEADER), HEADER]
+    lines = price_lines(spark, RECORDS + odd)
     with open(f"{scratch_dir}/prices.csv", "w") as out:
         for row in sorted(lines.collect()):
             out.write(row.line + "\n")

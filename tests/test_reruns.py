@@ -56,13 +56,14 @@ def test_landing_again_replaces_all_runs_of_the_date(spark, scratch_dir):
 
 
 def test_json_is_told_from_fitting_the_schema(spark):
-    # Made-up bodies: text after the value, unexpected types, and a key without a date.
+    # Made-up bodies: text after the value, single quotes, unexpected types, and a key without a date.
     bodies = {'{"a":1} junk': False, '{"a":1},{"b":2}': False, '1] junk': False, "": False, '{"a"': False,
+              "{'a':1}": False, '{"a":"tab\there"}': False, '{"a":NaN}': False, '{"a":"it\'s"}': True, '[1]': True,
               '{"start":{"timestamp":{"timesecs":1.5}},"intervals":[{"sum":{"bits_per_second":"n/a"}},'
               '{"sum":{"bits_per_second":5}}],"region":"r","instanceType":"t"}': True}
     rows = docs(spark, [("a", f"network/readme{i}.json", minutes(0), b) for i, b in enumerate(bodies)])
     assert {r.body: r.valid_json for r in bench.with_parsed(rows).collect()} == bodies
-    run = bench.runs_from_docs(rows).collect()
+    run = bench.runs_from_docs(rows).where("region IS NOT NULL").collect()
     assert [(r.run_date, r.region, r.interval_bps) for r in run] == [(None, "r", [None, 5.0])]
 
 
