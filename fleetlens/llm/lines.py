@@ -11,43 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import merge_arrays, read_documents, stage
+from fleetlens.llm.membership import FILTER_BITS, has, probes_of, put, split_by_id
 
 SPACE = b" \t\n\x0b\x0c\r"
 
-#: Bits of each filter. Beyond about one line in two bits the filters suspect more unique
-#: lines; those cost a wider shuffle of digests, never a wrong result.
-FILTER_BITS = 1 << 27
-PROBES = 4
-
 
 def line_keys(text: bytes | None) -> list[bytes]:
     """The key of each line of a text: ASCII white space stripped at both ends, A-Z lower-cased."""
     return [line.strip(SPACE).lower() for line in (text or b"").split(b"\n")]
 
 
-def _probes(keys: np.ndarray) -> np.ndarray:
-    """The filter bits of each 64-bit hash, one row per probe."""
-    step = (keys >> np.uint64(32)) | np.uint64(1)
-    return ((keys + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def _has(bits: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    return (bits[probes >> 3] >> (probes & 7).astype(np.uint8) & 1).all(axis=0)
-
-
-def _put(bits: np.ndarray, probes: np.ndarray) -> None:
-    np.bitwise_or.at(bits, probes.ravel() >> 3, np.uint8(1) << (probes.ravel() & 7).astype(np.uint8))
-
-
 def _seen_filters(batches: Iterator[pd.DataFrame]) -> list[np.ndarray]:
     """Two Bloom filters of one task's lines: those in a document, and those in a second one."""
     once, twice = (np.zeros(FILTER_BITS // 8, np.uint8) for _ in range(2))
     for batch in batches:
         hashes = [xxhash.xxh3_64_intdigest(key) for text in batch["text"] for key in set(line_keys(text)) if key]
         keys, times = np.unique(np.array(hashes, np.uint64), return_counts=True)
-        probes = _probes(keys)
-        _put(twice, probes[:, (times > 1) | _has(once, probes)])
-        _put(once, probes)
+        probes = probes_of(keys)
+        put(twice, probes[:, (times > 1) | has(once, probes)])
+        put(once, probes)
     return [once, twice]
 
 
@@ -79,7 +61,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
             keys = [(doc, key) for doc, text in zip(batch["doc_id"], batch["text"])
                     for key in set(line_keys(text)) if key]
             hashes = np.array([xxhash.xxh3_64_intdigest(key) for _, key in keys], np.uint64)
-            hits = np.flatnonzero(_has(twice, _probes(hashes))).tolist()
+            hits = np.flatnonzero(has(twice, probes_of(hashes))).tolist()
             yield pd.DataFrame({"doc_id": pd.array([keys[i][0] for i in hits], "Int64"),
                                 "line": [xxhash.xxh3_128_digest(keys[i][1]) for i in hits]})
 
@@ -91,6 +73,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     marks = (found.join(common, "line").groupBy(F.col("doc_id").alias("__id"))
              .agg(F.collect_set(F.when(~spare, F.col("line"))).alias("__drop"),
                   F.collect_set(F.when(spare, F.col("line"))).alias("__spare")))
+    marks = stage(marks, "document_lines")
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def cut(text: pd.Series, drop: pd.Series, spared: pd.Series) -> pd.DataFrame:
@@ -109,7 +92,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
             rows.append((None if whole is None else b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(marks, F.col("doc_id") == F.col("__id"), "left")
+    # Only documents that may hold such a line are shuffled, to meet their list.
+    whole, touched = split_by_id(docs, marks.select("__id"))
+    joined = touched.join(marks, F.col("doc_id") == F.col("__id"), "left").unionByName(whole, allowMissingColumns=True)
     cut_rows = joined.withColumn("__cut", cut(F.col("text").cast("binary"), "__drop", "__spare"))
     return cut_rows.withColumns({c: F.col(f"__cut.{c}") for c in ("text", "n_lines", "n_dropped")}).drop(
         "__id", "__drop", "__spare", "__cut")

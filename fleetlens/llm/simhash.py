@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import components, link, read_documents, sorted_groups, stage
+from fleetlens.llm.membership import split_by_id
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -108,9 +109,10 @@ def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: in
 
     Rows without doc_id all stay. Rows that repeat the id of a kept document stay with it.
     """
-    spare = near_duplicates(docs, words, max_bits).filter("doc_id != component_id").select(
-        F.col("doc_id").alias("__id")).distinct()
-    return docs.join(spare, F.col("doc_id") == F.col("__id"), "left_anti")
+    spare = stage(near_duplicates(docs, words, max_bits).filter("doc_id != component_id").select(
+        F.col("doc_id").alias("__id")).distinct(), "near_duplicates")
+    single, doubtful = split_by_id(docs, spare)
+    return single.union(doubtful.join(spare, F.col("doc_id") == F.col("__id"), "left_anti"))
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import merge_arrays, read_documents
+from fleetlens.llm.common import merge_arrays, read_documents, stage
 
 WORD = re.compile(r"\w+")
 
@@ -28,6 +28,9 @@ REMEMBERED_WORDS = 300_000
 #: Taken off each word's log-odds, so that a run of ordinary words loses score.
 DRIFT = 1.0
 
+#: Labelled documents from which the model learns, about; with more, each label is sampled by a hash of the id.
+TRAINING_ROWS = 200_000
+
 #: Labelled documents on which the calibration is fitted, at most.
 CALIBRATION_ROWS = 20_000
 
@@ -147,9 +150,15 @@ def _features(sums: np.ndarray, rate: float, level: float) -> np.ndarray:
     return np.array([np.log1p(_evidence(s, n, rate, level)) for s, n in sums]).reshape(-1, 2)
 
 
-def fit(labelled: DataFrame) -> dict | None:
+def sampled_shares(rows_of: np.ndarray, most: int) -> np.ndarray:
+    """The share of the rows of each label to keep for about ``most`` in all, so that a rare label keeps half of them or all its own."""
+    return np.minimum(1.0, np.maximum(most / 2, most - rows_of[::-1]) / np.maximum(rows_of, 1))
+
+
+def fit(labelled: DataFrame, rows_of: np.ndarray | None = None) -> dict | None:
     """Learn from ``labelled`` (doc_id, text, toxic 0 or 1); None if it lacks either label.
 
+    If ``labelled`` is a sample, ``rows_of`` tells how many clean and toxic documents there are.
     All documents give the word counts. A hashed sample of about CALIBRATION_ROWS of them,
     each scored without its own share in the counts, gives the extreme-value law and the
     calibration. Each label has at least half of the sample or all its rows in it, so a rare
@@ -165,8 +174,8 @@ def fit(labelled: DataFrame) -> dict | None:
     model = {"clean": clean.reshape(len(STEMS), -1).astype(np.float32),
              "toxic": toxic.reshape(len(STEMS), -1).astype(np.float32),
              "share": float(n_toxic[0] / (n_clean[0] + n_toxic[0]))}
-    rows_of = np.array([n_clean[0], n_toxic[0]], float)
-    kept = np.minimum(1.0, np.maximum(CALIBRATION_ROWS / 2, CALIBRATION_ROWS - rows_of[::-1]) / rows_of)
+    here = np.array([n_clean[0], n_toxic[0]], float)
+    rows_of, kept = here if rows_of is None else rows_of, sampled_shares(here, CALIBRATION_ROWS)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def segment_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,23 +240,33 @@ def _passages(text: str, found: list[tuple[int, int, float]], words: int, model:
             for a, b, p in strong if a < len(spans)]
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with their toxicity label, without the fold (one in five) that is held out."""
-    known = labels.filter(fold_of(F.col("doc_id"), 5) != 0).select("doc_id", "toxic").dropna()
-    return docs.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id")
+def learned(docs: DataFrame, labels: DataFrame) -> dict | None:
+    """The model learned from ``docs`` with a label in ``labels``, without the fold (one in five) that is held out.
+
+    A document with labels of both kinds counts as toxic. The chosen ids, TRAINING_ROWS at most
+    but for chance, go to all tasks, so no text is shuffled; their documents are stored once.
+    """
+    known = labels.filter(fold_of(F.col("doc_id"), 5) != 0).filter("toxic in (0, 1)").groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    rows_of = np.array([counts.get(label, 0) for label in (0, 1)], float)
+    clean, toxic = (int((1 << 40) * share) for share in sampled_shares(rows_of, TRAINING_ROWS))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 40))
+    chosen = known.filter(part < F.when(F.col("toxic") == 1, toxic).otherwise(clean))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return fit(stage(rows, "labelled_documents"), rows_of)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score as toxic (0.5 or more), learned from ``labels`` (doc_id, toxic)."""
-    scored = toxicity(docs, fit(training_rows(docs, labels)))
-    return scored.filter("toxicity.score < 0.5").drop("toxicity")
+    judged = toxicity(docs.select(F.struct("*").alias("doc"), "text"), learned(docs, labels))
+    return judged.filter("toxicity.score < 0.5").select("doc.*")
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and verdict of every document of the corpus."""
     docs = read_documents(spark, root)
-    model = fit(training_rows(docs, read_documents(spark, root, "labels")))
-    scored = toxicity(docs.select("doc_id", "text"), model)
+    scored = toxicity(docs.select("doc_id", "text"), learned(docs, read_documents(spark, root, "labels")))
     return scored.select("doc_id", (fold_of(F.col("doc_id"), 5) == 0).alias("held_out"),
                          F.col("toxicity.score").alias("score"),
                          (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"))

@@ -4,12 +4,12 @@ from collections import Counter
 
 import pytest
 
-from fleetlens.llm import lines
+from fleetlens.llm import lines, membership
 
 
 @pytest.fixture(autouse=True)
 def small_filters(monkeypatch):
-    monkeypatch.setattr(lines, "FILTER_BITS", 1 << 12)
+    monkeypatch.setattr(membership, "FILTER_BITS", 1 << 12)
 
 
 def brute(docs, min_docs, keep_first):
