@@ -94,10 +94,12 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
 
     # Only documents that may hold such a line are shuffled, to meet their list.
     whole, touched = split_by_id(docs, marks.select("__id"))
-    joined = touched.join(marks, F.col("doc_id") == F.col("__id"), "left").unionByName(whole, allowMissingColumns=True)
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    whole = whole.withColumns({"n_lines": F.coalesce(breaks, F.lit(0)).cast("long") + 1, "n_dropped": F.lit(0).cast("long")})
+    joined = touched.join(marks, F.col("doc_id") == F.col("__id"), "left")
     cut_rows = joined.withColumn("__cut", cut(F.col("text").cast("binary"), "__drop", "__spare"))
-    return cut_rows.withColumns({c: F.col(f"__cut.{c}") for c in ("text", "n_lines", "n_dropped")}).drop(
-        "__id", "__drop", "__spare", "__cut")
+    return whole.unionByName(cut_rows.withColumns({c: F.col(f"__cut.{c}") for c in ("text", "n_lines", "n_dropped")}).drop(
+        "__id", "__drop", "__spare", "__cut"))
 
 
 def common_line_report(spark: SparkSession, root: str) -> DataFrame:

@@ -201,8 +201,8 @@ def fit(labelled: DataFrame, rows_of: np.ndarray | None = None) -> dict | None:
     return model
 
 
-def toxicity(docs: DataFrame, model: dict | None) -> DataFrame:
-    """Add ``toxicity``: score (0 to 1) and passages (start and length in characters, surprise) to ``docs``.
+def toxicity(docs: DataFrame, model: dict | None, column: str = "toxicity") -> DataFrame:
+    """Add ``column``: score (0 to 1) and passages (start and length in characters, surprise) to ``docs``.
 
     Passages are the segments of words that clean documents hardly ever match. A null text
     scores as an empty one. Without a model every score is 0.
@@ -227,7 +227,7 @@ def toxicity(docs: DataFrame, model: dict | None) -> DataFrame:
                     scores.append(0.0)
             yield pd.DataFrame({"score": scores, "passages": passages})
 
-    return docs.withColumn("toxicity", judged("text"))
+    return docs.withColumn(column, judged("text"))
 
 
 def _passages(text: str, found: list[tuple[int, int, float]], words: int, model: dict) -> list[dict]:
@@ -259,8 +259,7 @@ def learned(docs: DataFrame, labels: DataFrame) -> dict | None:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score as toxic (0.5 or more), learned from ``labels`` (doc_id, toxic)."""
-    judged = toxicity(docs.select(F.struct("*").alias("doc"), "text"), learned(docs, labels))
-    return judged.filter("toxicity.score < 0.5").select("doc.*")
+    return toxicity(docs, learned(docs, labels), "__toxicity").filter("__toxicity.score < 0.5").drop("__toxicity")
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
