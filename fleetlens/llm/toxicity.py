@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import merge_arrays, read_documents, stage
+from fleetlens.llm.common import merge_arrays, read_documents, small_batches, stage
 
 WORD = re.compile(r"\w+")
 
@@ -23,7 +23,7 @@ BUCKETS = 1 << 18
 PRIOR_DOCS = 30.0
 
 #: Words whose score a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 #: Taken off each word's log-odds, so that a run of ordinary words loses score.
 DRIFT = 1.0
@@ -254,7 +254,8 @@ def learned(docs: DataFrame, labels: DataFrame) -> dict | None:
     part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 40))
     chosen = known.filter(part < F.when(F.col("toxic") == 1, toxic).otherwise(clean))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return fit(stage(rows, "labelled_documents"), rows_of)
+    with small_batches(docs.sparkSession):
+        return fit(stage(rows, "labelled_documents"), rows_of)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
