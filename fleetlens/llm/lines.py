@@ -96,7 +96,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     whole, touched = split_by_id(docs, marks.select("__id"))
     breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
     whole = whole.withColumns({"n_lines": F.coalesce(breaks, F.lit(0)).cast("long") + 1, "n_dropped": F.lit(0).cast("long")})
-    joined = touched.join(marks, F.col("doc_id") == F.col("__id"), "left")
+    # The lists grow with the corpus, so they are merged at every size, never broadcast.
+    joined = touched.join(marks.hint("merge"), F.col("doc_id") == F.col("__id"), "left")
     cut_rows = joined.withColumn("__cut", cut(F.col("text").cast("binary"), "__drop", "__spare"))
     return whole.unionByName(cut_rows.withColumns({c: F.col(f"__cut.{c}") for c in ("text", "n_lines", "n_dropped")}).drop(
         "__id", "__drop", "__spare", "__cut"))
