@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_documents, stage
+from fleetlens.llm.common import read_documents
 
 #: Letters in a q-gram; one fits a 64-bit integer.
 Q = 8
@@ -29,6 +30,13 @@ LEAST_LETTERS = 24
 #: takes about 110 bytes of a task's memory.
 PASS_BYTES = 3 << 20
 
+#: Letters of documents that are searched at once, and shared q-grams that are counted at once.
+WINDOW_LETTERS = 1 << 19
+WINDOW_GRAMS = 1 << 19
+
+#: No q-gram of a match lies further from its first one: a probe and the width of a band.
+MATCH_SPAN = PROBE_LETTERS + 2 * (PROBE_EDITS + 1)
+
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalnum())
 SLOTS = 22
 
@@ -52,47 +60,91 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 
 class ProbeIndex:
-    """The q-grams of overlapping probes of benchmark texts."""
+    """The q-grams of overlapping probes of benchmark texts; equal probes are one."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.probes: list[bytes] = []
-        self.item: list[int] = []
+        joined = np.frombuffer(b"".join(text for _, text in items) + bytes(PROBE_LETTERS), np.uint8)
+        begins, sizes, owners = [], [], []
+        first = 0
         for item, text in items:
             last = max(0, len(text) - PROBE_LETTERS)
-            for start in sorted({*range(0, last, PROBE_STEP), last}):
-                self.probes.append(text[start:start + PROBE_LETTERS])
-                self.item.append(item)
-        self.size = np.array([len(p) for p in self.probes], np.int64)
+            begins.append(first + np.append(np.arange(0, last, PROBE_STEP), last))
+            sizes.append(np.full(len(begins[-1]), min(len(text), PROBE_LETTERS)))
+            owners.append(np.full(len(begins[-1]), item, np.int64))
+            first += len(text)
+        begin, size, owner = (np.concatenate([*parts, np.empty(0, np.int64)]) for parts in (begins, sizes, owners))
+        places = np.arange(PROBE_LETTERS)
+        cut = np.where(places < size[:, None], joined[begin[:, None] + places], np.uint8(0))
+        _, one, same = np.unique(cut.view(f"S{PROBE_LETTERS}").ravel(), return_index=True, return_inverse=True)
+        self.letters, self.size = cut[one], size[one]
+        self.items = owner[np.argsort(same, kind="stable")]
+        self.holders = np.bincount(same, minlength=len(one))
+
         # n letters with e edits still share n - Q + 1 - Q * e q-grams; short probes get fewer edits.
         self.edits = np.minimum(PROBE_EDITS, self.size // 10)
         self.needed = np.maximum(1, self.size - Q + 1 - Q * self.edits)
-        grams = [_grams(np.frombuffer(p, np.uint8)) for p in self.probes]
-        probe = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        flat = np.concatenate([*grams, np.empty(0, np.uint64)])
+        grams = np.column_stack([np.ascontiguousarray(self.letters[:, i:i + Q]).view("<u8").ravel()
+                                 for i in range(PROBE_LETTERS - Q + 1)])
+        probe, at = np.nonzero(np.arange(grams.shape[1]) <= self.size[:, None] - Q)
+        flat = grams[probe, at]
         order = np.argsort(flat, kind="stable")
-        self.grams, self.probe = flat[order], probe[order]
-        self.at = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)]).astype(np.int64)[order]
+        self.grams, self.probe, self.at = flat[order], probe[order].astype(np.int32), at[order].astype(np.int32)
         self.present = np.zeros(1 << SLOTS, bool)
         self.present[_slot(self.grams)] = True
 
     def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probes that ``text`` repeats within their edits: probe, position (about), edits."""
-        grams = _grams(text)
-        where = np.flatnonzero(self.present[_slot(grams)])
-        low, high = (np.searchsorted(self.grams, grams[where], side) for side in ("left", "right"))
+        found = [(np.empty(0, np.int64),) * 3]
+        for begin in range(0, len(text) if len(self.size) else 0, WINDOW_LETTERS):
+            grams = _grams(text[begin:begin + WINDOW_LETTERS + MATCH_SPAN + Q])
+            where = np.flatnonzero(self.present[_slot(grams)])
+            low, high = (np.searchsorted(self.grams, grams[where], side) for side in ("left", "right"))
+            for probe, start in self._regions(begin + where, low, high, 0, len(self.size)):
+                edits = self._align(text, probe, start)
+                fits = edits <= self.edits[probe]
+                found.append((probe[fits], np.maximum(0, start[fits]), edits[fits]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _regions(self, where: np.ndarray, low: np.ndarray, high: np.ndarray, first: int,
+                 last: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Probes from ``first`` to before ``last``, and bands, that share enough q-grams.
+
+        The q-gram at ``where`` equals those from ``low`` to before ``high`` of the index. Where
+        they are too many to be counted at once, as in repetitive texts, the text is halved, with
+        an overlap as wide as any match; a stretch that is short already is halved by probes.
+        """
+        shared = high > low
+        where, low, high = where[shared], low[shared], high[shared]
         times = high - low
+        if times.sum() <= WINDOW_GRAMS:
+            yield self._banded(where, low, times)
+        elif where[-1] - where[0] > 4 * MATCH_SPAN:
+            middle = (where[0] + where[-1]) // 2
+            for part in (where < middle + MATCH_SPAN, where >= middle):
+                yield from self._regions(where[part], low[part], high[part], first, last)
+        else:
+            middle = (first + last) // 2
+            cut = np.array([a + np.searchsorted(self.probe[a:b], middle) for a, b in zip(low, high)])
+            yield from self._regions(where, low, cut, first, middle)
+            yield from self._regions(where, cut, high, middle, last)
+
+    def _banded(self, where: np.ndarray, low: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count shared q-grams by probe and band of diagonals; return those with enough of them."""
         hits = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         probe, diagonal = self.probe[hits], np.repeat(where, times) - self.at[hits] + PROBE_LETTERS
         # Bands are twice as wide as the edits can shift a match and overlap by half.
         band = diagonal // (PROBE_EDITS + 1)
-        keys, counts = np.unique(np.concatenate([band, band - 1]) * len(self.probes) + np.tile(probe, 2),
-                                 return_counts=True)
-        probe = keys % max(1, len(self.probes))
+        keys, counts = np.unique(np.concatenate([band, band - 1]) * len(self.size) + np.tile(probe, 2), return_counts=True)
+        band, probe = np.divmod(keys, len(self.size))
         likely = counts >= self.needed[probe]
-        probe, start = probe[likely], (keys[likely] // max(1, len(self.probes))) * (PROBE_EDITS + 1) - PROBE_LETTERS
-        edits = self._align(text, probe, start)
-        fits = edits <= self.edits[probe]
-        return probe[fits], np.maximum(0, start[fits]), edits[fits]
+        return probe[likely], band[likely] * (PROBE_EDITS + 1) - PROBE_LETTERS
+
+    def items_of(self, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that hold each of the probes: place in ``probe``, item."""
+        times = self.holders[probe]
+        first = (np.cumsum(self.holders) - self.holders)[probe]
+        place = np.repeat(np.arange(len(probe)), times)
+        return place, self.items[first[place] + np.arange(len(place)) - (np.cumsum(times) - times)[place]]
 
     def _align(self, text: np.ndarray, probe: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Least edits between each probe and a stretch of text that begins in the band at ``start``.
@@ -103,9 +155,7 @@ class ProbeIndex:
         for i in range(0, len(probe), 4096):
             p, s = probe[i:i + 4096], start[i:i + 4096] - PROBE_EDITS
             width = 4 * PROBE_EDITS + 3
-            grid = np.zeros((len(p), PROBE_LETTERS), np.uint8)
-            for row, name in enumerate(p.tolist()):
-                grid[row, :self.size[name]] = np.frombuffer(self.probes[name], np.uint8)
+            grid = self.letters[p]
             shift = np.arange(width)
             cost = np.zeros((len(p), width), np.int64)  # a match may begin on any diagonal of the band
             final = np.full(len(p), 10**6)
@@ -139,11 +189,56 @@ class ShortTexts:
         found = {(i, item) for i, doc in enumerate(docs) if len(doc) < Q for item, _ in self.texts.get(doc, ())}
         joined = b"\0".join(docs) + b"\0" * Q
         starts = np.cumsum([0] + [len(doc) + 1 for doc in docs])
-        grams = _grams(np.frombuffer(joined, np.uint8))
-        where = np.flatnonzero(self.present[_slot(grams)])
-        owner = np.searchsorted(starts, where, side="right") - 1
-        return found | {(doc, item) for at, gram, doc in zip(where.tolist(), grams[where].tolist(), owner.tolist())
-                        for item, text in self.texts.get(gram, ()) if joined.startswith(text, at)}
+        for begin in range(0, len(joined), WINDOW_LETTERS):
+            grams = _grams(np.frombuffer(joined, np.uint8)[begin:begin + WINDOW_LETTERS + Q - 1])
+            where = np.flatnonzero(self.present[_slot(grams)])
+            owner = np.searchsorted(starts, begin + where, side="right") - 1
+            found |= {(doc, item) for at, gram, doc in zip((begin + where).tolist(), grams[where].tolist(), owner.tolist())
+                      for item, text in self.texts.get(gram, ()) if joined.startswith(text, at)}
+        return found
+
+
+class BenchmarkSearch:
+    """Search of texts for a part of the benchmark (item_id, letters)."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.probes = ProbeIndex([c for c in items if len(c[1]) >= LEAST_LETTERS])
+        self.short = ShortTexts([c for c in items if len(c[1]) < LEAST_LETTERS])
+
+    def leaks(self, texts: pd.Series) -> Iterator[pd.DataFrame]:
+        """The place of each text that repeats an item, the item_id and the edits, for bounded slices of ``texts``."""
+        first = 0
+        for group in _by_size(texts):
+            coded = [letters(t) for t in group]
+            starts = np.cumsum([0] + [len(c) + 1 for c in coded])
+            probe, at, edits = self.probes.matches(np.frombuffer(b"\0".join(coded) + b"\0" * Q, np.uint8))
+            doc = np.searchsorted(starts, at + PROBE_EDITS + self.probes.size[probe] // 2, side="right") - 1
+            found = pd.DataFrame({"doc": np.minimum(doc, len(coded) - 1), "probe": probe, "edits": edits})
+            found = found.groupby(["doc", "probe"], as_index=False)["edits"].min()
+            place, item = self.probes.items_of(found["probe"].to_numpy())
+            same = np.array(sorted(self.short.matches(coded)), np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"place": first + np.concatenate([found["doc"].to_numpy()[place], same[:, 0]]),
+                                "item_id": np.concatenate([item, same[:, 1]]),
+                                "edits": np.concatenate([found["edits"].to_numpy()[place], np.zeros(len(same), np.int64)])})
+            first += len(coded)
+
+
+def _by_size(texts: pd.Series) -> Iterator[pd.Series]:
+    """Slices with a bounded sum of text lengths, or a single longer text."""
+    share = texts.str.len().fillna(0).cumsum() // WINDOW_LETTERS
+    for _, group in texts.groupby(share.to_numpy()):
+        yield group
+
+
+def _benchmark_parts(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's letters in parts of about PASS_BYTES, each sent to all workers."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-total // PASS_BYTES) or 1
+    for i in range(parts):
+        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i).collect()
+        coded = [(r["item_id"], letters(r["text"])) for r in rows]
+        yield benchmark.sparkSession.sparkContext.broadcast([c for c in coded if c[1]])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -158,51 +253,46 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     holds is bounded however large the benchmark is. Texts under LEAST_LETTERS are found
     where they are repeated exactly; those shorter than a q-gram, such as "ok", stand in so
     many sentences that they have to be the whole document. Benchmark texts that are null or
-    without letters match nothing, nor do null documents. Rows without doc_id are not reported.
+    without letters match nothing, nor do null documents. All documents without doc_id are
+    reported under a null one.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = -(-total // PASS_BYTES) or 1
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna(subset=["text"])
     found = None
-    for i in range(passes):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        coded = [(r["item_id"], letters(r["text"])) for r in rows]
-        index = spark.sparkContext.broadcast([c for c in coded if c[1]])
-
-        def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            probes = ProbeIndex([c for c in index.value if len(c[1]) >= LEAST_LETTERS])
-            short = ShortTexts([c for c in index.value if len(c[1]) < LEAST_LETTERS])
+    for part in _benchmark_parts(benchmark):
+        def search(batches: Iterator[pd.DataFrame], part=part) -> Iterator[pd.DataFrame]:
+            index = BenchmarkSearch(part.value)
             for batch in batches:
-                for group in _by_size(batch):
-                    coded = [letters(t) for t in group["text"]]
-                    starts = np.cumsum([0] + [len(c) + 1 for c in coded])
-                    probe, at, edits = probes.matches(np.frombuffer(b"\0".join(coded) + b"\0" * Q, np.uint8))
-                    doc = np.searchsorted(starts, at + PROBE_EDITS + probes.size[probe] // 2, side="right") - 1
-                    doc = np.minimum(doc, len(group) - 1)
-                    yield pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[doc],
-                                        "item_id": np.array(probes.item, np.int64)[probe], "edits": edits})
-                    same = [(group["doc_id"].iloc[doc], item, 0) for doc, item in short.matches(coded)]
-                    if same:
-                        yield pd.DataFrame(same, columns=["doc_id", "item_id", "edits"])
-
-        part = texts.mapInPandas(search, "doc_id long, item_id long, edits long")
-        found = part if found is None else found.union(part)
-    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
-
+                ids = batch["doc_id"].astype("Int64")
+                for leaks in index.leaks(batch["text"]):
+                    leaks.insert(0, "doc_id", ids.take(leaks.pop("place")).array)
+                    yield leaks
 
-def _by_size(batch: pd.DataFrame, letters_at_once: int = 4 << 20) -> Iterator[pd.DataFrame]:
-    """Slices of a batch with a bounded sum of text lengths, or a single longer text."""
-    share = batch["text"].str.len().cumsum() // letters_at_once
-    for _, group in batch.groupby(share.to_numpy()):
-        yield group
+        rows = texts.mapInPandas(search, "doc_id long, item_id long, edits long")
+        found = rows if found is None else found.union(rows)
+    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that repeat a benchmark text."""
-    leaked = stage(benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("__id")).distinct(), "leaks")
-    return docs.join(leaked, F.col("doc_id") == F.col("__id"), "left_anti")
+    """``docs`` without those that repeat a benchmark text.
+
+    Each row is judged by its own text where it is read, so nothing is shuffled and rows
+    without doc_id are judged like any other. Null texts stay.
+    """
+    def repeats(part: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def leaked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            index = BenchmarkSearch(part.value)
+            for texts in batches:
+                found = np.zeros(len(texts), bool)
+                for leaks in index.leaks(texts):
+                    found[leaks["place"]] = True
+                yield pd.Series(found)
+
+        return leaked("text")
+
+    for part in _benchmark_parts(benchmark):
+        docs = docs.filter(~repeats(part))
+    return docs
 
 
 def leak_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -107,11 +108,53 @@ def test_leaks_are_reported_by_document(table, odd_documents, no_documents):
                  "doc_id long, text string")
     bench = table([(5, " ".join(words)), (6, None), (7, "ok"), (5, " ".join(words))], "item_id long, text string")
     assert {tuple(r) for r in decontamination.benchmark_leaks(docs, bench).collect()} >= {(1, 5, 0)}
-    assert [r["doc_id"] for r in decontamination.without_leaks(docs, bench).collect() if r["doc_id"]] == [2]
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, bench).collect()] == [2]
     assert decontamination.without_leaks(odd_documents, bench).count() == odd_documents.count()
     assert decontamination.benchmark_leaks(no_documents, bench.limit(0)).count() == 0
 
 
+def test_repetitive_texts_are_counted_in_bounded_slices(monkeypatch):
+    rng = random.Random(6)
+    items = [(1, b"0" * 200), (2, b"0" * 90 + b"ab" * 40), (3, bytes(rng.choices(b"ab", k=300))), (4, b"0" * 60)]
+    texts = pd.Series(["0" * 3000, "ab" * 300, "".join(rng.choices("ab", k=2000)), None, items[2][1][50:150].decode()])
+
+    def found():
+        rows = pd.concat(decontamination.BenchmarkSearch(items).leaks(texts))
+        return set(rows.itertuples(index=False, name=None))
+
+    whole = found()
+    assert {(0, 1, 0), (0, 2, 0), (0, 4, 0), (1, 2, 0), (4, 3, 0)} <= whole
+    monkeypatch.setattr(decontamination, "WINDOW_LETTERS", 500)
+    monkeypatch.setattr(decontamination, "WINDOW_GRAMS", 20_000)
+    assert {(place, item) for place, item, _ in found()} == {(place, item) for place, item, _ in whole}
+
+
+def edits_within(passage: str, text: str) -> int:
+    """Least edits between a passage and any stretch of a text, letter by letter."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (a != b), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_leaks_equal_those_of_a_full_comparison(table):
+    # Made-up benchmark texts of one probe each, and documents that hold some of them with 0 to 9 letters changed.
+    rng = random.Random(9)
+    items = ["".join(rng.choices("abcdefgh", k=60)) for _ in range(4)]
+    docs = []
+    for i in range(40):
+        copy = list(items[i % 4])
+        for at in rng.sample(range(60), i // 4):
+            copy[at] = "z"
+        docs.append((i, "".join(rng.choices("abcdefgh", k=rng.randint(0, 50))) + " " + "".join(copy) + " abc"))
+    made = decontamination.benchmark_leaks(table(docs, "doc_id long, text string"),
+                                           table(list(enumerate(items)), "item_id long, text string")).collect()
+    full = {(i, j, edits_within(item, text.replace(" ", ""))) for i, text in docs for j, item in enumerate(items)}
+    assert {tuple(r) for r in made} == {row for row in full if row[2] <= decontamination.PROBE_EDITS}
+
+
 def test_short_passages_and_short_texts_are_found(table):
     # Made-up benchmark: one long text, of which each document repeats 60 letters, and short ones.
     rng = random.Random(3)
