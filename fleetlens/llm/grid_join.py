@@ -24,6 +24,7 @@ FAN_OUT = 8
 
 def _unit(vectors: list) -> np.ndarray:
     x = np.stack([np.asarray(v, np.float64) for v in vectors])
+    x /= np.abs(x).max(axis=1, keepdims=True)  # so that no square overflows or vanishes
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -103,6 +104,25 @@ def near_intervals(sequence: DataFrame, dimensions: int, reach: float) -> DataFr
     return pairs
 
 
+def near_pairs(x: np.ndarray, y: np.ndarray, lead_x: np.ndarray, lead_y: np.ndarray,
+               least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of the unit vectors ``x`` and ``y`` with at least this cosine.
+
+    Only pairs that are near by their leading coordinates are compared in full.
+    """
+    def halves(lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return -(lead**2).sum(axis=1, keepdims=True) / 2, np.ones((len(lead), 1))
+
+    (norm_x, one_x), (norm_y, one_y) = halves(lead_x), halves(lead_y)
+    # The product is minus half the squared distance; single precision is off by far less than the margin.
+    near = np.hstack([lead_x, norm_x, one_x]).astype(np.float32) @ np.hstack([lead_y, one_y, norm_y]).astype(np.float32).T
+    a, b = np.divmod(np.flatnonzero(near >= least_cosine - 1 - 1e-4), len(y))
+    if len(a) * 8 > near.size:
+        return np.nonzero(x @ y.T >= least_cosine)
+    linked = np.einsum("ij,ij->i", x[a], y[b]) >= least_cosine
+    return a[linked], b[linked]
+
+
 def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """Links of all ``vectors`` (vec_id, embedding) by cosine: vec_id, n_links, component_id, kept.
 
@@ -129,21 +149,23 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     sequence = grid_sequence(filled, size, reach)
     pairs = stage(near_intervals(sequence, min(size, BOX_DIMENSIONS), reach), "block_pairs")
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    members = sequence.select("vec_id", "embedding", "block").join(sides, "block").select(
+    members = sequence.join(sides, "block").select(
         F.xxhash64("a", "b").alias("pair"), (F.col("a") != F.col("b")).alias("crossed"),
-        (F.col("block") == F.col("a")).alias("first"), "vec_id", "embedding")
+        (F.col("block") == F.col("a")).alias("first"), "vec_id", "embedding", "box")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, "pair"):
-            names, x = group["vec_id"], _unit(list(group["embedding"]))
+            names, x, lead = group["vec_id"], _unit(list(group["embedding"])), np.stack(list(group["box"]))
             order = np.argsort(names, kind="stable")
-            names, x, first = names[order], x[order], group["first"].astype(bool)[order]
+            names, x, lead, first = names[order], x[order], lead[order], group["first"].astype(bool)[order]
             left = np.flatnonzero(first)
             right = np.flatnonzero(~first) if group["crossed"][0] else left
+            others = x[right]
             root, links = np.arange(len(names)), np.zeros(len(names), np.int64)
             for i in range(0, len(left), 256):
-                near = x[left[i:i + 256]] @ x[right].T >= least_cosine
-                a, b = left[i + np.nonzero(near)[0]], right[np.nonzero(near)[1]]
+                some = left[i:i + 256]
+                a, b = near_pairs(x[some], others, lead[some], lead[right], least_cosine)
+                a, b = some[a], right[b]
                 other = a != b
                 links += np.bincount(a[other], minlength=len(names))
                 if group["crossed"][0]:

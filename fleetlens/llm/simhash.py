@@ -97,11 +97,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """
     rows = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprints(F.col("text"), words)
                              .alias("fingerprint")), "fingerprints")
-    prints = stage(rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("id"))
-                   .filter("id IS NOT NULL"), "distinct_fingerprints")
-    found = components(linked_prints(prints, max_bits))
-    named = prints.join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(named, F.col("fingerprint") == F.col("print"), "left").drop("print")
+    prints = stage(rows.groupBy(F.col("fingerprint").alias("id")).agg(F.min("doc_id").alias("name")), "distinct_fingerprints")
+    linked = components(linked_prints(prints.select("id", F.col("id").alias("print")), max_bits)).join(prints, "id")
+    linked = stage(linked.select("id", "component", "name"), "linked_fingerprints")
+    names = linked.groupBy("component").agg(F.min("name").alias("component_id"))
+    named = prints.join(linked.select("id", "component").join(names, "component"), "id", "left").select(
+        "id", F.coalesce("component_id", "name").alias("component_id"))
+    return rows.join(named, F.col("fingerprint") == F.col("id"), "left").drop("id")
 
 
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

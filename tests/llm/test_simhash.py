@@ -59,6 +59,23 @@ def test_one_document_of_each_group_stays(table, odd_documents, no_documents):
     assert simhash.keep_one_per_group(no_documents).count() == 0
 
 
+def test_rows_without_id_link_documents(table):
+    def bits(a, b):
+        return (simhash.fingerprint(" ".join(a).encode()) ^ simhash.fingerprint(" ".join(b).encode())).bit_count()
+
+    # A chain of made-up texts, each within reach of the next; the one between the named two has no id.
+    rng = random.Random(4)
+    chain = [[f"w{i}" for i in range(400)]]
+    while len(chain) < 3:
+        text = list(chain[-1])
+        text[rng.randrange(400)] = f"x{rng.random()}"
+        if 2 <= bits(text, chain[-1]) <= 3 and (len(chain) < 2 or bits(text, chain[0]) > 3):
+            chain.append(text)
+    rows = [(i, " ".join(text)) for i, text in zip((7, None, 4), chain)] + [(None, "alone")]
+    found = simhash.near_duplicates(table(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 4), (4, 4), (7, 4)]
+
+
 @pytest.mark.parametrize("size", [1, 60])
 def test_components_of_a_path(table, size):
     edges = [(i * 7 % size, (i + 1) * 7 % size) for i in range(size - 1)]

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -72,7 +73,35 @@ def test_boilerplate_shared_with_marked_pages_is_found(table):
                                          f"welcome to our home page\n{story}", common[3:-4]]
 
 
+def test_repeated_passages_equal_those_of_a_full_search(table):
+    # Made-up pages without marked content: common passages and headings between texts of their own.
+    rng = random.Random(12)
+    common = [" ".join(f"c{i}.{j}" for j in range(n)) for i, n in enumerate((1, 3, 7, 8, 9, 20))]
+    pages = [[b for k in range(4) for b in (rng.choice(common), " ".join(f"p{i}.{k}.{j}" for j in range(12)))] for i in range(12)]
+    streams = [[(b, w) for b, block in enumerate(page) for w in block.split()] for page in pages]
+    passages = [{tuple(w for _, w in s[i:i + 8]) for i in range(len(s) - 7)} for s in streams]
+    expected = []
+    for page, s in enumerate(streams):
+        gone = {j for i in range(len(s) - 7) for j in range(i, i + 8)
+                if any(tuple(w for _, w in s[i:i + 8]) in other for n, other in enumerate(passages) if n != page)}
+        kept = [" ".join(w for j, (of, w) in enumerate(s) if of == b and j not in gone) for b in range(len(pages[page]))]
+        expected.append("\n".join(text for text in kept if text))
+    rows = [(i, "http://a/", "".join(f"<p>{b}</p>" for b in page), "mine") for i, page in enumerate(pages)]
+    made = html.extract_text(table(rows, "page_id long, url string, html string, text string")).orderBy("page_id").collect()
+    assert [r["text"] for r in made] == expected
+    assert any(common[1] in text for text in expected) and not any(common[4] in text for text in expected)
+    assert html.extract_text(table([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", "<script ", "<!", "<a b=\"'>", "<p>"])
+def test_unclosed_markup_is_read_in_linear_time(part):
+    start = time.process_time()
+    html.page_blocks(part * (400_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize("page, text", [  # made-up pages
+    ("<p title=\"open>a</p><p>b</p>", "a\nb"), ("<p title='>'>a <b</p>", "a"), ("a < b <!-- c", "a < b"),
     ("<a>skip</a><form id=aspnetForm><nav>m</nav><main><p>a</p><form>f</form></main></form>", "a"),
     ("<a>skip</a><form id=aspnetForm><nav>m</nav><p>all of the text</p></form>", "skip\nall of the text"),
     ("<div class='page has-sidebar'><div class=elementor-widget>a</div><div class='x sidebar'>no</div></div>", "a"),
@@ -171,7 +200,7 @@ def test_vector_links_equal_those_of_all_pairs(table, monkeypatch):
     rng = np.random.default_rng(4)
     seeds = rng.normal(size=(12, 6))
     x = np.concatenate([rng.normal(size=(60, 6)), np.repeat(seeds, 8, axis=0) + rng.normal(size=(96, 6)) * 0.17])
-    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    rows = [(i, (v * [1, 1e200, 1e-200][i % 3]).tolist()) for i, v in enumerate(x)]
     odd = [(900, None), (901, [0.0] * 6), (902, [None, 1.0]), (903, [float("nan")] * 6), (904, [float("inf")] * 6), (905, [])]
     made = {r["vec_id"]: r for r in grid_join.near_vectors(table(rows + odd, "vec_id long, embedding array<double>")).collect()}
     u = x / np.linalg.norm(x, axis=1, keepdims=True)
