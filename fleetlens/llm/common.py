@@ -8,12 +8,18 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import run_dir
 
 
+#: Partitions of a table that one task folds into arrays, and arrays that one task merges.
+TASK_PARTITIONS = 16
+MERGED_AT_ONCE = 64
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
     """Hand so many rows at once to Python while an action runs, to leave memory for what workers remember."""
@@ -43,15 +49,16 @@ def merge_arrays(df: DataFrame, build: Callable[[Iterator[pd.DataFrame]], list[n
     """Fold all rows into a few flat arrays of fixed size and return them.
 
     ``build`` makes the arrays of one task, ``merge`` joins two sets of them element by
-    element. There is one task per core, so the shuffle holds as many copies of the arrays
-    as the cluster has cores, however many rows there are. Slices of the arrays merge in
-    parallel; only the final arrays reach the driver.
+    element. A task reads up to TASK_PARTITIONS of the partitions of ``df``, a table that is
+    read without a shuffle, so tasks stay small however large it is. Slices of the arrays
+    merge in parallel, at most MERGED_AT_ONCE at a time and in as many rounds as that takes;
+    only the final arrays reach the driver.
     """
     def partial(batches):
         arrays = build(batches)
         cuts = [np.array_split(a, pieces) for a in arrays]
         for i in range(pieces):
-            yield pd.DataFrame({"piece": [i], "data": [[c[i].tobytes() for c in cuts]],
+            yield pd.DataFrame({"piece": [i], "task": [TaskContext.get().partitionId()], "data": [[c[i].tobytes() for c in cuts]],
                                 "kinds": [[a.dtype.str for a in arrays]]})
 
     def fold(group: pd.DataFrame) -> pd.DataFrame:
@@ -60,12 +67,17 @@ def merge_arrays(df: DataFrame, build: Callable[[Iterator[pd.DataFrame]], list[n
         total = next(rows)
         for row in rows:
             total = merge(total, row)
-        return pd.DataFrame({"piece": [int(group["piece"].iloc[0])], "data": [[a.tobytes() for a in total]],
-                             "kinds": [[a.dtype.str for a in total]]})
-
-    schema = "piece int, data array<binary>, kinds array<string>"
-    tasks = df.coalesce(max(1, df.sparkSession.sparkContext.defaultParallelism))
-    rows = sorted(tasks.mapInPandas(partial, schema).groupBy("piece").applyInPandas(fold, schema).collect())
+        return pd.DataFrame({"piece": group["piece"].iloc[:1].to_numpy(), "task": group["task"].iloc[:1].to_numpy(),
+                             "data": [[a.tobytes() for a in total]], "kinds": [[a.dtype.str for a in total]]})
+
+    schema = "piece int, task int, data array<binary>, kinds array<string>"
+    tasks = max(1, df.sparkSession.sparkContext.defaultParallelism, -(-df.rdd.getNumPartitions() // TASK_PARTITIONS))
+    merged = df.coalesce(tasks).mapInPandas(partial, schema)
+    while tasks > 1:
+        tasks = -(-tasks // MERGED_AT_ONCE)
+        merged = merged.withColumn("task", F.floor(F.col("task") / MERGED_AT_ONCE).cast("int"))
+        merged = merged.groupBy("piece", "task").applyInPandas(fold, schema)
+    rows = sorted(merged.collect())
     if not rows:
         return build(iter(()))
     return [np.concatenate([np.frombuffer(r["data"][i], r["kinds"][i]) for r in rows])

@@ -2,7 +2,10 @@
 
 import random
 
-from fleetlens.llm import membership, simhash, toxicity
+import numpy as np
+import pytest
+
+from fleetlens.llm import common, membership, simhash, toxicity
 
 
 def test_split_by_id_never_misplaces_a_wanted_row(table, odd_documents):
@@ -12,6 +15,21 @@ def test_split_by_id_never_misplaces_a_wanted_row(table, odd_documents):
     assert {r["doc_id"] for r in inside.collect()} >= {3, 5} and not {3, 5} & {r["doc_id"] for r in outside.collect()}
 
 
+@pytest.mark.parametrize("rows, partitions", [(0, 1), (5, 1), (1000, 40)])
+def test_arrays_merge_in_rounds(spark, monkeypatch, rows, partitions):
+    monkeypatch.setattr(common, "TASK_PARTITIONS", 2)
+    monkeypatch.setattr(common, "MERGED_AT_ONCE", 3)
+
+    def build(batches):
+        total = np.zeros(50, np.int64)
+        for batch in batches:
+            total += np.bincount(batch["id"] % 50, minlength=50)
+        return [total]
+
+    found, = common.merge_arrays(spark.range(0, rows, 1, partitions), build, lambda a, b: [a[0] + b[0]])
+    assert found.tolist() == np.bincount(np.arange(rows) % 50, minlength=50).tolist()
+
+
 def test_one_document_of_each_group_stays(table, odd_documents):
     kept = simhash.keep_one_per_group(odd_documents).collect()
     assert sorted((r["doc_id"] is None, r["doc_id"]) for r in kept)[:3] == [(False, 0), (False, 3), (False, 3)]
