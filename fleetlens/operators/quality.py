@@ -2,7 +2,7 @@
 
 Every step is a grouped aggregate keyed by the full row or by
 (instance, metric, ts), so copies and revisions of a hot instance spread
-over many keys and partial aggregation shrinks them before the shuffle.
+over many keys.
 """
 
 from __future__ import annotations
@@ -62,8 +62,12 @@ def sample_reasons(samples: DataFrame) -> DataFrame:
 
 
 def exact_dedup(samples: DataFrame) -> DataFrame:
-    """One row per distinct row; revisions (another received_at) stay."""
-    return samples.dropDuplicates(SAMPLE_COLUMNS)
+    """One row per distinct row; revisions (another received_at) stay.
+
+    Nearly all rows of a feed differ, so the rows are spread by their key first: dropping
+    copies within each part of the input would hold that whole part in memory to drop few.
+    """
+    return samples.repartition(*SAMPLE_KEY, "received_at").dropDuplicates(SAMPLE_COLUMNS)
 
 
 def late_rows(samples: DataFrame, lag_seconds: float = 3600.0) -> DataFrame:

@@ -90,3 +90,8 @@ def test_reasons_match_plain_python_on_a_random_feed(spark):
         expected[reason] = expected.get(reason, 0) + 1
     expected = {k: v for k, v in expected.items() if v > 0}
     assert {r.reason: r.rows for r in sample_reasons(df).collect()} == expected
+
+
+def test_dedup_holds_no_part_of_the_input_in_memory_before_the_shuffle(spark):
+    plan = exact_dedup(samples(spark, [sample("i-a", "NetworkIn", minutes(5), 1.0)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
