@@ -1,9 +1,8 @@
 """Build the typed wide metrics table.
 
 Plan: current listing (latest capture per account and region, running
-instances) -> label columns; valid look-back samples -> latest revision per
-timestamp (exchange on instance, metric, ts) -> period statistic (combined
-map-side, small exchange) -> alignment (exchange by instance) -> join to the
+instances) -> label columns; valid look-back samples (exchange on instance,
+metric, period) -> latest revision per timestamp -> period statistic -> alignment (exchange by instance) -> join to the
 listing on the instance id -> run columns -> partitioned Parquet.
 """
 
@@ -25,11 +24,15 @@ from fleetlens.sources.tables import INVENTORY, SAMPLES, read_table
 
 def build_metrics(snapshots: DataFrame, samples: DataFrame, now=None, statistic: str = "Maximum",
                   period_minutes: int = 30, start_hours: float = 120, end_hours: float = 0,
-                  how: str = "inner") -> DataFrame:
-    """The metrics table (all columns, run partitions included) as a lazy plan."""
+                  how: str = "inner", datapoints: DataFrame | None = None) -> DataFrame:
+    """The metrics table (all columns, run partitions included) as a lazy plan.
+
+    ``datapoints`` are the period statistics of this look-back if they are at hand already.
+    """
     instant = utc_instant(now)
     lo, hi = lookback_bounds(instant, start_hours, end_hours)
-    datapoints = lookback_rollup(samples, instant, start_hours, end_hours, period_minutes, statistic)
+    if datapoints is None:
+        datapoints = lookback_rollup(samples, instant, start_hours, end_hours, period_minutes, statistic)
     wide = align_metrics(datapoints, how)
     listing = label_columns(running_listing(snapshots, instant)).select(
         F.col("instance_id").alias("instanceid"),

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleetlens.operators.align import align_metrics
-from fleetlens.operators.rollup import lookback_rollup, period_rollup
+from fleetlens.operators.rollup import lookback_rollup, lookback_rollups, period_rollup
 from fleetlens.sources.samples import lookback_samples
 from tests.builders import minutes, sample, samples
 
@@ -155,3 +155,18 @@ def test_alignment_matches_plain_python_on_random_datapoints(spark):
         got = {(r.instanceid, r.timestamp): tuple(r[c] for c in METRIC_COLUMNS)
                for r in align_metrics(dp, how).collect()}
         assert got == expected
+
+
+def test_several_look_backs_share_one_shuffle(spark):
+    rows = [sample("i-a", "CPUUtilization", minutes(0), 9.0),
+            sample("i-a", "CPUUtilization", minutes(0), 2.0, received=minutes(1500)),  # known to the second run only
+            sample("i-a", "CPUUtilization", minutes(10), 4.0),
+            sample("i-a", "CPUUtilization", minutes(1450), 7.0)]
+    runs = [minutes(1440), minutes(2880)]
+    together = lookback_rollups(samples(spark, rows), runs)
+    assert together._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r[3:]) for r in together.collect()} == {(9.0, 4.0), (None, 7.0)}
+    for i, now in enumerate(runs):
+        alone = lookback_rollup(samples(spark, rows), now)
+        part = together.where(f"run_{i} is not null").select("instance_id", "metric_name", "period_start", f"run_{i}")
+        assert sorted(map(tuple, part.collect())) == sorted(map(tuple, alone.collect()))
