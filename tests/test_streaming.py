@@ -131,3 +131,14 @@ def test_sample_behind_the_watermark_leaves_a_closed_period_unchanged(spark, scr
     after = spark.read.parquet(out).collect()
     assert len(after) == len(before)
     assert {r.period_start: r.value for r in after} == before
+
+
+def test_refresh_keeps_only_the_samples_of_open_periods(spark, scratch_dir):
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    rows = [sample("i-a", "CPUUtilization", minutes(m), 1.0, received=minutes(m + 5)) for m in range(0, 600, 10)]
+    os.makedirs(src)
+    write_files(spark, src, [rows])
+    run_refresh(spark, f"{src}/*", out, ck)
+    assert spark.read.parquet(out).count() == 13  # the periods that end by minute 590 - 180
+    assert not os.path.exists(f"{ck}/state")
+    assert spark.read.parquet(f"{ck}/waiting/0").count() == 60 - 13 * 3
