@@ -93,6 +93,36 @@ def test_repeated_passages_equal_those_of_a_full_search(table):
     assert html.extract_text(table([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("letters, size", [(1, 40), (2, 300), (3, 1), (9, 200), (1, 0)])
+def test_suffixes_are_sorted_with_what_they_share(letters, size):
+    codes = random.Random(size).choices(range(letters), k=size)
+    order, common = html.suffix_array(np.array(codes, np.int64))
+    assert order.tolist() == sorted(range(size), key=lambda i: codes[i:])
+    for a, b, n in zip(order, order[1:], common[1:]):
+        assert codes[a:a + n] == codes[b:b + n] and codes[a + n:a + n + 1] != codes[b + n:b + n + 1]
+
+
+def test_large_hosts_are_searched_in_parts(table, monkeypatch):
+    # Made-up pages of one host, some with an article, that share passages within and outside of it.
+    rng = random.Random(8)
+    common = [" ".join(f"c{i}.{j}" for j in range(n)) for i, n in enumerate((7, 8, 12, 12, 30))]
+    rows = []
+    for i in range(30):
+        blocks = "".join(f"<p>{rng.choice(common)}</p><p>{' '.join(f'p{i}.{k}.{j}' for j in range(9))}</p>" for k in range(3))
+        rows.append((i, "http://a/", f"<article>{blocks}</article>{common[2]}" if i % 3 == 0 else blocks))
+    rows.append((30, "http://a/", f"<article>only here {common[0]} {common[0]}</article>"))
+    rows.append((31, "http://a/", f"<p>a home page that shows one article</p><p>only here {common[0]} {common[0]}</p>"))
+
+    def texts():
+        made = html.extract_text(table(rows, "page_id long, url string, html string")).collect()
+        return {r["page_id"]: r["text"] for r in made}
+
+    whole = texts()
+    assert common[4] not in whole[1] + whole[2] + whole[4] and "only here" in whole[31]
+    monkeypatch.setattr(html, "SORTED_TOKENS", 150)
+    assert texts() == whole
+
+
 @pytest.mark.parametrize("part", ["<a ", "<a '", "<script ", "<!", "<a b=\"'>", "<p>"])
 def test_unclosed_markup_is_read_in_linear_time(part):
     start = time.process_time()
