@@ -48,6 +48,29 @@ def test_cuts_what_counting_every_string_finds(table, monkeypatch, length, group
     assert len(made) == len(texts)
 
 
+def test_groups_stay_whole_when_a_join_becomes_a_broadcast(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "12k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "12k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    rng = random.Random(3)
+
+    def letters(count):
+        return "".join(rng.choices("abcdefgh", k=count))
+
+    shared = [letters(40) for _ in range(20)]
+    texts = [letters(50) + shared[i % 20] + letters(50) for i in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        made = repeats.drop_repeats(docs, 30).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    expected = brute([t.encode() for t in texts], 30)
+    assert sum(bytes(r["kept"]) != expected[r["doc_id"]][0] for r in made) == 0 and len(made) == len(texts)
+
+
 def test_first_digits_do_not_depend_on_blocks(monkeypatch):
     rng = random.Random(2)
     texts = ["".join(rng.choices("abc", k=n)).encode() + b"a" * 300 for n in (1000, 0, 40, 7)] + [None, b"short"]
